@@ -54,14 +54,18 @@ def _tweets(tables: Tables) -> DataFrame:
     )
 
 
-def join_facts(tweets: DataFrame, tables: Tables) -> DataFrame:
+def join_facts(tweets: DataFrame, tables: Tables, entity_ids: DataFrame | None = None) -> DataFrame:
     """Join (already filtered) tweet rows to links and then to labels.
 
     Tweets come first because the time filter makes them the most selective
     side; the result is partitioned by link id, which later per-label
-    aggregations reuse without another shuffle.
+    aggregations reuse without another shuffle. ``entity_ids`` (a frame with an
+    ``entity_id`` column) optionally restricts the links by a semi join.
     """
-    with_links = tweets.join(_links(tables), "tweet_id", "inner")
+    links = _links(tables)
+    if entity_ids is not None:
+        links = links.join(entity_ids.select("entity_id"), "entity_id", "left_semi")
+    with_links = tweets.join(links, "tweet_id", "inner")
     labels = _labels(tables)
     return with_links.join(labels, with_links["link_id"] == labels["label_link_id"], "inner").drop(
         "label_link_id"

@@ -67,9 +67,11 @@ PERIOD_COLUMNS = [
 CLASSES = ("positive", "negative", "neutral")
 
 
-def label_window_facts(tables: Tables, windows: list[ReportWindow]) -> DataFrame:
+def label_window_facts(
+    tables: Tables, windows: list[ReportWindow], entity_ids: DataFrame | None = None
+) -> DataFrame:
     """One row per (window, label) with its per-fact sums and half-window flags."""
-    facts = join_facts(tweets_in_windows(tables, windows), tables)
+    facts = join_facts(tweets_in_windows(tables, windows), tables, entity_ids)
     return facts.groupBy("link_id", "label_id", "wid", "entity_id", "tweet_id", "sentiment").agg(
         F.max(F.col("is_recent")).alias("in_recent"),
         F.max(~F.col("is_recent")).alias("in_historic"),
@@ -81,9 +83,14 @@ def label_window_facts(tables: Tables, windows: list[ReportWindow]) -> DataFrame
     )
 
 
-def entity_window_totals(tables: Tables, windows: list[ReportWindow]) -> DataFrame:
-    """Totals and half-window counts per (window index, entity id), for every entity."""
-    per_label = label_window_facts(tables, windows)
+def entity_window_totals(
+    tables: Tables, windows: list[ReportWindow], entity_ids: DataFrame | None = None
+) -> DataFrame:
+    """Totals and half-window counts per (window index, entity id).
+
+    All entities with facts, or only those in ``entity_ids`` when given.
+    """
+    per_label = label_window_facts(tables, windows, entity_ids)
     s = F.col("sentiment")
     return per_label.groupBy("wid", "entity_id").agg(
         F.count(F.lit(1)).alias("total_mentions"),

@@ -109,3 +109,42 @@ def reports_as_known_at(
 ) -> DataFrame:
     """The daily reports exactly as a run at ``as_of`` could have computed them."""
     return daily_league_reports(as_known_at(tables, as_of), as_of, cutoff_hour)
+
+
+def zero_activity_rows(tables: Tables, as_of: datetime, cutoff_hour: int = DEFAULT_CUTOFF_HOUR) -> DataFrame:
+    """Qualifying segment members without any activity in a window of the run.
+
+    Every member of every segment is paired with both windows; its rollup
+    counts (0 when it has no facts) must all be zero. Reports built from inner
+    joins never contain such rows, which is what this audit shows.
+    """
+    from pitchpulse.operators.quality import zero_activity_flag
+    from pitchpulse.operators.rollup import entity_window_totals
+    from pitchpulse.operators.segments import segment_membership
+
+    windows = report_windows(as_of, cutoff_hour)
+    members = segment_membership(tables.entities, tables.leagues)
+    names = F.array(*[F.struct(F.lit(i).alias("wid"), F.lit(w.window).alias("window")) for i, w in enumerate(windows)])
+    paired = members.select("league", "entity_id", "team_name", F.explode(names).alias("w")).select(
+        "league", "entity_id", "team_name", "w.wid", "w.window"
+    )
+    totals = entity_window_totals(tables, windows, members.select("entity_id").distinct())
+    j = paired.join(totals, ["wid", "entity_id"], "left")
+    return j.where(zero_activity_flag(j)).select("league", "window", "entity_id", "team_name")
+
+
+def roster_coverage(tables: Tables, as_of: datetime, cutoff_hour: int = DEFAULT_CUTOFF_HOUR) -> DataFrame:
+    """Each rostered player key: the entity ids carrying that name and their cumulative-report mentions."""
+    from pitchpulse.functions.keys import match_key
+
+    keys = clean_roster(tables.lineups).select("league", "player_key").distinct()
+    ents = tables.entities.select(F.col("id").alias("entity_id"), match_key("name").alias("player_key")).where(
+        F.col("player_key").isNotNull()
+    )
+    cum = [w for w in report_windows(as_of, cutoff_hour) if w.window == "cumulative"]
+    reported = report_rows(tables, cum).select("league", "entity_id", "total_mentions")
+    j = keys.join(ents, "player_key", "left").join(reported, ["league", "entity_id"], "left")
+    return j.groupBy("league", "player_key").agg(
+        F.array_sort(F.collect_list("entity_id")).alias("entity_ids"),
+        F.coalesce(F.sum("total_mentions"), F.lit(0)).cast("bigint").alias("reported_mentions"),
+    )

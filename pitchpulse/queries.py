@@ -108,3 +108,132 @@ def hype_scores(spark: SparkSession, base: str, league: str = DEFAULT_LEAGUE,
     t = _tables(spark, base)
     scored = rp.scored_rollup(t, [window_by_name(as_of, window)], _league_segments(t, league))
     return scored.select("entity_id", "total_mentions", "hype_score")
+
+
+# ---------------------------------------------------------------- rosters
+
+
+def roster_load(spark: SparkSession, base: str, league: str = DEFAULT_LEAGUE) -> DataFrame:
+    """One league's cleaned roster rows with match keys."""
+    from pitchpulse.operators.roster import roster_load as _load
+
+    return _load(_tables(spark, base).lineups, league)
+
+
+def _rollup_with_league(t: Tables, league: str, window: str, as_of: datetime) -> DataFrame:
+    from pitchpulse.operators.rollup import segment_rollup
+
+    rows = segment_rollup(t, _league_segments(t, league), [window_by_name(as_of, window)])
+    return rows.select("league", *ROLLUP_COLUMNS)
+
+
+def roster_filter(spark: SparkSession, base: str, league: str = DEFAULT_LEAGUE,
+                  window: str = DEFAULT_WINDOW, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+    """Rollup rows after the roster's team override and membership filter."""
+    from pitchpulse.operators.roster import clean_roster, roster_filter as _filter
+
+    t = _tables(spark, base)
+    out = _filter(_rollup_with_league(t, league, window, as_of), clean_roster(t.lineups), typed=True)
+    return out.select(*ROLLUP_COLUMNS)
+
+
+def roster_filter_untyped(spark: SparkSession, base: str, league: str = DEFAULT_LEAGUE,
+                          window: str = DEFAULT_WINDOW, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+    """The roster filter for rows without an entity type: player or team match."""
+    from pitchpulse.operators.roster import clean_roster, roster_filter as _filter
+
+    t = _tables(spark, base)
+    rows = _rollup_with_league(t, league, window, as_of).drop("entity_type")
+    out = _filter(rows, clean_roster(t.lineups), typed=False)
+    return out.select(*[c for c in ROLLUP_COLUMNS if c != "entity_type"])
+
+
+def roster_transfer_conflicts(spark: SparkSession, base: str) -> DataFrame:
+    """Players listed for more than one team, with the winning team."""
+    from pitchpulse.operators.roster import clean_roster, transfer_conflicts
+
+    return transfer_conflicts(clean_roster(_tables(spark, base).lineups))
+
+
+def roster_dropped_rows(spark: SparkSession, base: str, league: str = DEFAULT_LEAGUE,
+                        window: str = DEFAULT_WINDOW, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+    """Scored rollup rows the roster filter removes, with the reason."""
+    from pitchpulse.operators.roster import clean_roster, roster_dropped
+
+    t = _tables(spark, base)
+    scored = rp.scored_rollup(t, [window_by_name(as_of, window)], _league_segments(t, league))
+    return roster_dropped(scored, clean_roster(t.lineups)).select(
+        "entity_id", "entity_name", "entity_type", "team_name", "total_mentions", "reason"
+    )
+
+
+def roster_coverage(spark: SparkSession, base: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+    """Rostered players against entity ids and the league's cumulative report."""
+    return rp.roster_coverage(_tables(spark, base), as_of)
+
+
+# ---------------------------------------------------------------- watchlists
+
+
+def pregame_snapshot(spark: SparkSession, base: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+    from pitchpulse.operators.watchlist import pregame_snapshot as _snap
+
+    return _snap(_tables(spark, base), as_of)
+
+
+def live_post_snapshot(spark: SparkSession, base: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+    from pitchpulse.operators.watchlist import live_post_snapshot as _snap
+
+    return _snap(_tables(spark, base), as_of)
+
+
+def live_watchlist_metrics(spark: SparkSession, base: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+    from pitchpulse.operators.watchlist import live_watchlist_metrics as _snap
+
+    return _snap(_tables(spark, base), as_of)
+
+
+def day_ticks(day_start: datetime) -> list[datetime]:
+    """The 24 whole hours of one UTC day."""
+    return [day_start + timedelta(hours=h) for h in range(24)]
+
+
+def hourly_watchlist_snapshots(spark: SparkSession, base: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+    """Pregame and live_post snapshots for every hour of the run's day."""
+    from pitchpulse.operators.watchlist import hourly_snapshots
+
+    day = as_of.astimezone(timezone.utc).replace(hour=0, minute=0, second=0, microsecond=0)
+    return hourly_snapshots(_tables(spark, base), day_ticks(day))
+
+
+# ---------------------------------------------------------------- run health and audits
+
+
+def run_health_alerts(spark: SparkSession, base: str) -> DataFrame:
+    from pitchpulse.operators.quality import run_health
+
+    return run_health(_tables(spark, base).run_steps)
+
+
+def step_duration_profile(spark: SparkSession, base: str) -> DataFrame:
+    from pitchpulse.operators.quality import step_duration_profile as _profile
+
+    return _profile(_tables(spark, base).run_steps)
+
+
+def report_audit_summary(spark: SparkSession, base: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+    from pitchpulse.operators.quality import report_audit
+
+    t = _tables(spark, base)
+    return report_audit(rp.daily_league_reports(t, as_of), t.leagues)
+
+
+def report_profile(spark: SparkSession, base: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+    from pitchpulse.operators.quality import report_profile as _profile
+
+    t = _tables(spark, base)
+    return _profile(rp.daily_league_reports(t, as_of), t.leagues)
+
+
+def zero_activity_rows(spark: SparkSession, base: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+    return rp.zero_activity_rows(_tables(spark, base), as_of)
