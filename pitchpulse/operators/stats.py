@@ -41,3 +41,23 @@ def _fraction(p: float) -> tuple[int, int]:
 
     f = Fraction(str(p))
     return f.numerator, f.denominator
+
+
+def top_k_per_group(
+    df: DataFrame, groups: list[str], order: list, k: int, rank_col: str = "rank", spread: int = 64,
+    spread_key: str | None = None,
+) -> DataFrame:
+    """Rows ranked 1..k within each group by ``order`` (a list of sort Columns).
+
+    Two stages keep a large group from being sorted in one task: rows are
+    first ranked within (group, hash bucket of ``spread_key``) and only each
+    bucket's top k survive; the final ranking sorts at most ``k * spread``
+    candidates per group. ``order`` must be a total order for ranks to be
+    deterministic.
+    """
+    if spread_key is not None and spread > 1:
+        bucket = F.pmod(F.xxhash64(F.col(spread_key)), F.lit(spread))
+        pre = Window.partitionBy(*groups, bucket).orderBy(*order)
+        df = df.withColumn("_pre", F.row_number().over(pre)).where(F.col("_pre") <= k).drop("_pre")
+    final = Window.partitionBy(*groups).orderBy(*order)
+    return df.withColumn(rank_col, F.row_number().over(final).cast("int")).where(F.col(rank_col) <= k)

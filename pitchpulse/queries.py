@@ -237,3 +237,176 @@ def report_profile(spark: SparkSession, base: str, as_of: datetime = DEFAULT_AS_
 
 def zero_activity_rows(spark: SparkSession, base: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
     return rp.zero_activity_rows(_tables(spark, base), as_of)
+
+
+# ---------------------------------------------------------------- source audits
+
+
+def source_load_validated(spark: SparkSession, base: str) -> DataFrame:
+    """Failing source rows with their reasons (the quarantine)."""
+    from pitchpulse.operators.audits import validation_failures
+
+    return validation_failures(_tables(spark, base))
+
+
+def mention_facts(spark: SparkSession, base: str) -> DataFrame:
+    """The joined fact table, one row per label and tweet snapshot."""
+    from pitchpulse.operators.facts import mention_facts as _facts
+
+    return _facts(_tables(spark, base))
+
+
+def dangling_reference_audit(spark: SparkSession, base: str) -> DataFrame:
+    from pitchpulse.operators.audits import dangling_references
+
+    return dangling_references(_tables(spark, base))
+
+
+def link_duplicate_pairs(spark: SparkSession, base: str) -> DataFrame:
+    from pitchpulse.operators.audits import link_duplicate_pairs as _pairs
+
+    return _pairs(_tables(spark, base).links)
+
+
+def tweet_latest_snapshot(spark: SparkSession, base: str) -> DataFrame:
+    from pitchpulse.operators.audits import latest_tweets
+
+    return latest_tweets(_tables(spark, base).tweets)
+
+
+def latest_sentiment_per_link(spark: SparkSession, base: str) -> DataFrame:
+    from pitchpulse.operators.audits import latest_labels
+
+    return latest_labels(_tables(spark, base).labels)
+
+
+def sentiment_label_profile(spark: SparkSession, base: str) -> DataFrame:
+    from pitchpulse.operators.audits import sentiment_profile
+
+    return sentiment_profile(_tables(spark, base).labels)
+
+
+def repeated_tweet_audit(spark: SparkSession, base: str) -> DataFrame:
+    from pitchpulse.operators.audits import repeated_tweets
+
+    return repeated_tweets(_tables(spark, base).tweets)
+
+
+def entity_tag_parse(spark: SparkSession, base: str) -> DataFrame:
+    from pitchpulse.operators.audits import tag_parse
+
+    return tag_parse(_tables(spark, base).entities)
+
+
+def segment_membership(spark: SparkSession, base: str) -> DataFrame:
+    from pitchpulse.operators.segments import segment_membership as _members
+
+    t = _tables(spark, base)
+    return _members(t.entities, t.leagues)
+
+
+def unattributed_entities(spark: SparkSession, base: str) -> DataFrame:
+    from pitchpulse.operators.audits import unattributed
+
+    return unattributed(_tables(spark, base))
+
+
+def duplicate_name_entities(spark: SparkSession, base: str) -> DataFrame:
+    from pitchpulse.operators.audits import duplicate_names
+
+    return duplicate_names(_tables(spark, base).entities)
+
+
+def late_arrival_audit(spark: SparkSession, base: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+    from pitchpulse.plans.window_audits import late_arrivals
+
+    return late_arrivals(_tables(spark, base), as_of)
+
+
+def report_run_diff(spark: SparkSession, base: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+    from pitchpulse.plans.window_audits import run_diff
+
+    return run_diff(_tables(spark, base), as_of)
+
+
+# ---------------------------------------------------------------- analyses
+
+
+def team_attention_rollup(spark: SparkSession, base: str, league: str = DEFAULT_LEAGUE,
+                          window: str = DEFAULT_WINDOW, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+    from pitchpulse.operators.analytics import team_attention
+
+    return team_attention(league_report(spark, base, league, window, as_of))
+
+
+def player_share_of_team(spark: SparkSession, base: str, league: str = DEFAULT_LEAGUE,
+                         window: str = DEFAULT_WINDOW, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+    from pitchpulse.operators.analytics import player_share
+
+    return player_share(league_report(spark, base, league, window, as_of))
+
+
+def top_interest_per_team(spark: SparkSession, base: str, league: str = DEFAULT_LEAGUE,
+                          window: str = DEFAULT_WINDOW, as_of: datetime = DEFAULT_AS_OF, k: int = 3) -> DataFrame:
+    from pitchpulse.operators.analytics import top_interest
+
+    return top_interest(league_report(spark, base, league, window, as_of), k)
+
+
+def league_leaderboard(spark: SparkSession, base: str, as_of: datetime = DEFAULT_AS_OF, k: int = 20) -> DataFrame:
+    from pitchpulse.operators.analytics import leaderboard
+
+    return leaderboard(daily_league_reports(spark, base, as_of), k)
+
+
+def week_over_week_change(spark: SparkSession, base: str, league: str = DEFAULT_LEAGUE,
+                          as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+    from pitchpulse.operators.analytics import mention_change
+
+    now = league_report(spark, base, league, CUMULATIVE, as_of)
+    prev = league_report(spark, base, league, CUMULATIVE, as_of - timedelta(days=7))
+    return mention_change(now, prev)
+
+
+def report_overlap(spark: SparkSession, base: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+    from pitchpulse.functions.windows import report_windows
+    from pitchpulse.operators.analytics import league_overlap
+
+    rows = rp.report_rows(_tables(spark, base), report_windows(as_of))
+    return league_overlap(rows)
+
+
+def entity_daily_series(spark: SparkSession, base: str) -> DataFrame:
+    from pitchpulse.operators.series import entity_daily_series as _series
+
+    return _series(_tables(spark, base))
+
+
+def league_daily_sentiment(spark: SparkSession, base: str) -> DataFrame:
+    from pitchpulse.operators.series import league_daily_sentiment as _series
+
+    return _series(_tables(spark, base))
+
+
+def hour_of_week_profile(spark: SparkSession, base: str) -> DataFrame:
+    from pitchpulse.operators.series import hour_of_week_profile as _profile
+
+    return _profile(_tables(spark, base))
+
+
+def engagement_percentiles(spark: SparkSession, base: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+    from pitchpulse.plans.window_audits import engagement_percentiles as _pct
+
+    return _pct(_tables(spark, base), as_of)
+
+
+def author_concentration(spark: SparkSession, base: str) -> DataFrame:
+    from pitchpulse.operators.reach import author_concentration as _conc
+
+    return _conc(_tables(spark, base))
+
+
+def comention_pairs(spark: SparkSession, base: str) -> DataFrame:
+    from pitchpulse.operators.reach import comention_pairs as _pairs
+
+    return _pairs(_tables(spark, base))
