@@ -184,3 +184,21 @@ SELECT a.entity_id, b.entity_id, count(*)
 FROM te a JOIN te b ON a.tweet_id = b.tweet_id AND a.entity_id < b.entity_id
 GROUP BY a.entity_id, b.entity_id
 """
+
+HEAVY_HITTERS_SQL = """
+SELECT entity_id, count(*) FROM tweet_about_entities GROUP BY entity_id
+HAVING count(*) >= $phi * (SELECT count(*) FROM tweet_about_entities)
+"""
+
+COMENTION_COMPONENTS_SQL = """
+WITH RECURSIVE
+te AS (SELECT DISTINCT tweet_id, entity_id FROM tweet_about_entities WHERE entity_id IN (SELECT id FROM entities)),
+pairs AS (
+    SELECT a.entity_id AS a, b.entity_id AS b FROM te a JOIN te b ON a.tweet_id = b.tweet_id AND a.entity_id < b.entity_id
+    GROUP BY a.entity_id, b.entity_id HAVING count(*) >= $min_tweets
+),
+e AS (SELECT a, b FROM pairs UNION SELECT b, a FROM pairs),
+r(node, root) AS (SELECT a, a FROM e UNION SELECT e.b, r.root FROM r JOIN e ON e.a = r.node),
+c AS (SELECT node, min(root) AS comp FROM r GROUP BY node)
+SELECT node, comp, count(*) OVER (PARTITION BY comp) FROM c
+"""

@@ -410,3 +410,63 @@ def comention_pairs(spark: SparkSession, base: str) -> DataFrame:
     from pitchpulse.operators.reach import comention_pairs as _pairs
 
     return _pairs(_tables(spark, base))
+
+
+# ---------------------------------------------------------------- approximate, graph, forecasting
+
+
+def approx_unique_authors(spark: SparkSession, base: str) -> DataFrame:
+    from pitchpulse.operators.reach import approx_unique_authors as _authors
+
+    return _authors(_tables(spark, base))
+
+
+def approx_engagement_quantiles(spark: SparkSession, base: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+    from pitchpulse.plans.window_audits import approx_engagement_percentiles
+
+    return approx_engagement_percentiles(_tables(spark, base), as_of)
+
+
+def approx_heavy_hitters(spark: SparkSession, base: str, phi: float = 0.01) -> DataFrame:
+    from pitchpulse.operators.approx import heavy_hitters
+
+    return heavy_hitters(_tables(spark, base).links, phi)
+
+
+def approx_entity_rollup(spark: SparkSession, base: str, league: str = DEFAULT_LEAGUE,
+                         window: str = DEFAULT_WINDOW, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+    from pitchpulse.operators.approx import approx_entity_rollup as _approx
+
+    t = _tables(spark, base)
+    return _approx(t, _league_segments(t, league), window_by_name(as_of, window))
+
+
+def sampled_sentiment_share(spark: SparkSession, base: str, window: str = DEFAULT_WINDOW,
+                            as_of: datetime = DEFAULT_AS_OF, fraction: float = 0.01, seed: int = 7) -> DataFrame:
+    from pitchpulse.operators.approx import sampled_sentiment_share as _sample
+
+    return _sample(_tables(spark, base), window_by_name(as_of, window), fraction, seed)
+
+
+def comention_components(spark: SparkSession, base: str, min_tweets: int = 25) -> DataFrame:
+    from pitchpulse.operators.graph import comention_components as _cc
+
+    return _cc(_tables(spark, base), min_tweets)
+
+
+def comention_rank(spark: SparkSession, base: str) -> DataFrame:
+    from pitchpulse.operators.graph import comention_rank as _rank
+
+    return _rank(_tables(spark, base))
+
+
+def mention_volume_forecast(spark: SparkSession, base: str) -> DataFrame:
+    from pitchpulse.operators.forecast import mention_forecast
+
+    return mention_forecast(_tables(spark, base))
+
+
+def mention_anomaly_detection(spark: SparkSession, base: str) -> DataFrame:
+    from pitchpulse.operators.forecast import mention_anomalies
+
+    return mention_anomalies(_tables(spark, base))
