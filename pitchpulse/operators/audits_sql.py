@@ -202,3 +202,38 @@ r(node, root) AS (SELECT a, a FROM e UNION SELECT e.b, r.root FROM r JOIN e ON e
 c AS (SELECT node, min(root) AS comp FROM r GROUP BY node)
 SELECT node, comp, count(*) OVER (PARTITION BY comp) FROM c
 """
+
+HOURLY_COUNTS_SQL = "WITH " + _FACTS + """
+SELECT entity_id, date_trunc('hour', tweet_date), count(DISTINCT label_id),
+       count(DISTINCT CASE WHEN sentiment = 'positive' THEN label_id END),
+       count(DISTINCT CASE WHEN sentiment = 'negative' THEN label_id END),
+       count(DISTINCT CASE WHEN sentiment = 'neutral' THEN label_id END),
+       count(DISTINCT tweet_id)
+FROM facts WHERE entity_id IN (SELECT id FROM entities)
+GROUP BY entity_id, date_trunc('hour', tweet_date)
+"""
+
+TRAILING_24H_SQL = "WITH " + _FACTS + """,
+ends AS (SELECT unnest(generate_series(1, 24)) AS k),
+lm AS (SELECT DISTINCT entity_id FROM members WHERE league = '$league')
+SELECT date_trunc('hour', f.tweet_date) + to_hours(e.k) AS window_end_utc, f.entity_id,
+       count(DISTINCT f.label_id), count(DISTINCT CASE WHEN f.sentiment = 'positive' THEN f.label_id END),
+       count(DISTINCT CASE WHEN f.sentiment = 'negative' THEN f.label_id END),
+       count(DISTINCT f.tweet_id), sum(f.eng)::BIGINT
+FROM facts f JOIN lm ON lm.entity_id = f.entity_id CROSS JOIN ends e
+GROUP BY 1, 2
+"""
+
+SPIKE_ALERTS_SQL = "WITH " + _FACTS + """,
+c AS (
+    SELECT entity_id, date_trunc('hour', tweet_date) AS hour, count(DISTINCT label_id) AS m
+    FROM facts WHERE entity_id IN (SELECT id FROM entities) GROUP BY 1, 2
+),
+b AS (
+    SELECT h.entity_id, h.hour, h.m,
+           COALESCE((SELECT sum(p.m) FROM c p WHERE p.entity_id = h.entity_id
+                     AND p.hour >= h.hour - INTERVAL 24 HOUR AND p.hour < h.hour), 0) / 24.0 AS baseline
+    FROM c h WHERE h.m >= 20
+)
+SELECT entity_id, hour, m, baseline FROM b WHERE m >= 3 * baseline
+"""

@@ -39,11 +39,15 @@ def checkpoint_dir(spark: SparkSession) -> str:
 
 
 def ensure_checkpoint_dir(spark: SparkSession, fallback: str) -> str:
-    """Use the configured checkpoint folder, or ``fallback`` when none is configured."""
-    d = spark.conf.get("spark.checkpoint.dir", None)
+    """The configured checkpoint folder, or ``fallback`` when the session has none.
+
+    ``spark.checkpoint.dir`` is fixed when the session starts; a session without
+    it gets ``fallback`` as the context's checkpoint folder.
+    """
+    d = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not d:
-        spark.conf.set("spark.checkpoint.dir", fallback)
-        d = fallback
+        spark.sparkContext.setCheckpointDir(fallback)
+        d = spark.sparkContext.getCheckpointDir() or fallback
     if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(d)
     return d.rstrip("/")
