@@ -69,7 +69,7 @@ def numeric_coercion(df: DataFrame) -> DataFrame:
         if isinstance(types[c], _INTEGRAL):
             fixes[c] = F.coalesce(F.col(c), F.lit(0)).cast("bigint")
         else:
-            as_double = F.try_cast(F.col(c).cast("string"), "double")
+            as_double = F.col(c).cast("string").try_cast("double")
             fixes[c] = F.coalesce(F.nanvl(as_double, F.lit(None).cast("double")), _d(0.0))
     return df.withColumns(fixes) if fixes else df
 
