@@ -66,6 +66,10 @@ PERIOD_COLUMNS = [
 
 CLASSES = ("positive", "negative", "neutral")
 
+# Confidence is summed as an exact decimal, so the mean does not depend on how
+# rows are partitioned or how many windows share a plan.
+CONF_SUM_TYPE = "decimal(38,18)"
+
 
 def label_window_facts(
     tables: Tables, windows: list[ReportWindow], entity_ids: DataFrame | None = None
@@ -75,7 +79,7 @@ def label_window_facts(
     return facts.groupBy("link_id", "label_id", "wid", "entity_id", "tweet_id", "sentiment").agg(
         F.max(F.col("is_recent")).alias("in_recent"),
         F.max(~F.col("is_recent")).alias("in_historic"),
-        F.sum("confidence").alias("conf_sum"),
+        F.sum(F.col("confidence").cast(CONF_SUM_TYPE)).alias("conf_sum"),
         F.count("confidence").alias("conf_n"),
         F.sum(F.coalesce("retweet_count", F.lit(0))).alias("retweets"),
         F.sum(F.coalesce("like_count", F.lit(0))).alias("likes"),
@@ -121,7 +125,7 @@ def segment_rollup(tables: Tables, segments: DataFrame, windows: list[ReportWind
     members = segment_membership(tables.entities, segments)
     win = _indexed_windows(tables, windows)
     joined = totals.join(members, "entity_id", "inner").join(win, "wid", "inner")
-    avg_conf = F.when(F.col("conf_n") > 0, F.col("conf_sum") / F.col("conf_n"))
+    avg_conf = F.when(F.col("conf_n") > 0, F.col("conf_sum").cast("double") / F.col("conf_n").cast("double"))
     return joined.select(
         "as_of",
         "window",
