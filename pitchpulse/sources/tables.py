@@ -210,3 +210,29 @@ def from_frames(spark: SparkSession, **frames: DataFrame) -> Tables:
     for name, df in frames.items():
         t._cache[name] = conform(df, name)
     return t
+
+
+def jdbc_tables(
+    spark: SparkSession,
+    url: str,
+    properties: dict[str, str],
+    partitions: dict[str, tuple[str, int, int, int]] | None = None,
+    names: tuple[str, ...] = tuple(SCHEMAS),
+) -> Tables:
+    """Source relations read over JDBC (for example from the operational database).
+
+    ``partitions`` maps a relation to (column, lower bound, upper bound,
+    number of partitions) so large tables are read by many tasks in parallel
+    ranges instead of one connection; filters written later are pushed into
+    the database query where the dialect allows.
+    """
+    frames = {}
+    for name in names:
+        if partitions and name in partitions:
+            col, lo, hi, n = partitions[name]
+            df = spark.read.jdbc(url, name, column=col, lowerBound=lo, upperBound=hi, numPartitions=n,
+                                 properties=properties)
+        else:
+            df = spark.read.jdbc(url, name, properties=properties)
+        frames[name] = df
+    return from_frames(spark, **frames)
