@@ -129,3 +129,26 @@ def tweets_in_windows(tables: Tables, windows: list[ReportWindow]) -> DataFrame:
             (F.col("tweet_date") >= F.col("w.mid")).alias("is_recent"),
         )
     )
+
+
+def stored_facts_in_windows(facts: DataFrame, windows: list[ReportWindow]) -> DataFrame:
+    """Rows of a stored fact table (partitioned by ``tweet_day``) tagged with their windows.
+
+    The literal day range prunes partitions, so a run reads only the days its
+    windows cover instead of joining the full link and label tables.
+    """
+    if not windows:
+        raise ValueError("at least one window is required")
+    lo = min(w.start for w in windows)
+    hi = max(w.end for w in windows)
+    f = facts.where(
+        (F.col("tweet_day") >= F.lit(lo.date())) & (F.col("tweet_day") <= F.lit(hi.date()))
+        & (F.col("tweet_date") >= F.lit(lo).cast("timestamp")) & (F.col("tweet_date") < F.lit(hi).cast("timestamp"))
+    ).select(*FACT_COLUMNS[:-1])
+    covering = F.filter(
+        window_literal(windows),
+        lambda w: (F.col("tweet_date") >= w["start"]) & (F.col("tweet_date") < w["end"]),
+    )
+    return f.select("*", F.explode(covering).alias("w")).select(
+        *FACT_COLUMNS[:-1], F.col("w.wid").alias("wid"), (F.col("tweet_date") >= F.col("w.mid")).alias("is_recent")
+    )

@@ -35,7 +35,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from pitchpulse.functions.windows import ReportWindow
-from pitchpulse.operators.facts import join_facts, tweets_in_windows
+from pitchpulse.operators.facts import join_facts, stored_facts_in_windows, tweets_in_windows
 from pitchpulse.operators.segments import segment_membership
 from pitchpulse.sources.tables import Tables
 
@@ -74,8 +74,17 @@ CONF_SUM_TYPE = "decimal(38,18)"
 def label_window_facts(
     tables: Tables, windows: list[ReportWindow], entity_ids: DataFrame | None = None
 ) -> DataFrame:
-    """One row per (window, label) with its per-fact sums and half-window flags."""
-    facts = join_facts(tweets_in_windows(tables, windows), tables, entity_ids)
+    """One row per (window, label) with its per-fact sums and half-window flags.
+
+    Facts come from ``tables.stored_facts`` (a fact table partitioned by tweet
+    day) when one is attached, else from joining the source relations.
+    """
+    if tables.stored_facts is not None:
+        facts = stored_facts_in_windows(tables.stored_facts, windows)
+        if entity_ids is not None:
+            facts = facts.join(entity_ids.select("entity_id"), "entity_id", "left_semi")
+    else:
+        facts = join_facts(tweets_in_windows(tables, windows), tables, entity_ids)
     return facts.groupBy("link_id", "label_id", "wid", "entity_id", "tweet_id", "sentiment").agg(
         F.max(F.col("is_recent")).alias("in_recent"),
         F.max(~F.col("is_recent")).alias("in_historic"),

@@ -79,9 +79,14 @@ def run_daily(
     as_of: datetime,
     run_id: str | None = None,
     cutoff_hour: int = DEFAULT_CUTOFF_HOUR,
+    facts_path: str | None = None,
 ) -> RunOutcome:
     """Run the daily reports for ``as_of`` and write everything below ``out_dir``.
 
+    With ``facts_path`` (a fact table partitioned by tweet_day, see
+    :func:`pitchpulse.plans.writers.write_mention_facts`) the reports read only
+    the days their windows cover instead of joining the full source tables.
+
     Outputs: ``reports/run_id=...`` (Parquet, by report), ``csv/{report}_{run_id}``
     (one CSV output per report), ``run_steps`` (ledger, appended),
     ``audit/run_id=...`` and ``health/run_id=...``.
@@ -99,6 +104,8 @@ def run_daily(
         tables = source if isinstance(source, Tables) else load_tables(spark, source)
         for name in REPORT_SOURCES:
             tables[name]  # reads the file footers and checks the schema
+        if facts_path:
+            tables = tables.with_stored_facts(spark.read.parquet(facts_path))
         leagues = _league_names(tables)
     except Exception as exc:  # a setup failure ends the run as one failed step
         step("load_sources", False, time.perf_counter() - t0, 0, f"{type(exc).__name__}: {exc}", connected=False)

@@ -154,14 +154,22 @@ class Tables:
     spark: SparkSession
     base: str
     _cache: dict[str, DataFrame] = field(default_factory=dict)
+    stored_facts: DataFrame | None = None
 
     def __getitem__(self, name: str) -> DataFrame:
         if name not in self._cache:
             self._cache[name] = read_table(self.spark, self.base, name)
         return self._cache[name]
 
+    def with_stored_facts(self, facts: DataFrame) -> "Tables":
+        """A copy whose reports read this fact table (partitioned by tweet_day) instead of joining sources."""
+        return Tables(self.spark, self.base, dict(self._cache), facts)
+
     def replace(self, **frames: DataFrame) -> "Tables":
-        """A copy with some relations swapped (for example, filtered as known at an instant)."""
+        """A copy with some relations swapped (for example, filtered as known at an instant).
+
+        A stored fact table is not carried over, since it reflects the unswapped sources.
+        """
         out = Tables(self.spark, self.base, dict(self._cache))
         for name, df in frames.items():
             out._cache[name] = conform(df, name)

@@ -77,3 +77,14 @@ def test_fact_rewrite_touches_only_new_days(spark, tables, tmp_path):
     stored = spark.read.parquet(out).select(*mention_facts(tables).columns)
     assert stored.exceptAll(mention_facts(tables)).count() == 0
     assert mention_facts(tables).exceptAll(stored).count() == 0
+
+
+def test_reports_from_stored_facts_equal_joined_sources(spark, tables, tmp_path):
+    out = os.path.join(str(tmp_path), "facts")
+    write_mention_facts(tables, out)
+    stored = tables.with_stored_facts(spark.read.parquet(out))
+    a = daily_league_reports(stored, AS_OF)
+    b = daily_league_reports(tables, AS_OF)
+    assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+    plan = a._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters" in plan or "tweet_day" in plan
