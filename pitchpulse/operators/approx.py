@@ -17,25 +17,32 @@ from pitchpulse.operators.segments import segment_membership
 from pitchpulse.sources.tables import Tables
 
 
-def approx_entity_rollup(tables: Tables, segments: DataFrame, window: ReportWindow, rsd: float = 0.01) -> DataFrame:
-    """The entity rollup with HyperLogLog++ distinct counts; sums and mean confidence exact.
+def _hll(c: F.Column, lg_k: int) -> F.Column:
+    return F.hll_sketch_estimate(F.hll_sketch_agg(c, lg_k))
+
+
+def approx_entity_rollup(tables: Tables, segments: DataFrame, window: ReportWindow, lg_k: int = 14) -> DataFrame:
+    """The entity rollup with HLL sketch distinct counts; sums and mean confidence exact.
 
     It skips the per-label pre-aggregation of the exact rollup: facts go
-    straight into one map-side-combined aggregation per entity.
+    straight into one map-side-combined aggregation per entity. The sketches
+    (Apache DataSketches HLL, 2^lg_k buckets, about 0.8% relative error at
+    lg_k = 14) stay in compact list/set modes for small counts, so most
+    per-entity buffers are small.
     """
     facts = join_facts(tweets_in_windows(tables, [window]), tables)
     s = F.col("sentiment")
     per_entity = facts.groupBy("entity_id").agg(
-        F.approx_count_distinct("label_id", rsd).alias("total_mentions"),
+        _hll(F.col("label_id"), lg_k).alias("total_mentions"),
         *[
-            F.approx_count_distinct(F.when(s == F.lit(c), F.col("label_id")), rsd).alias(f"{c}_mentions")
+            _hll(F.when(s == F.lit(c), F.col("label_id")), lg_k).alias(f"{c}_mentions")
             for c in ("positive", "negative", "neutral")
         ],
         F.avg("confidence").alias("avg_confidence"),
         F.sum(F.coalesce("retweet_count", F.lit(0))).alias("total_retweets"),
         F.sum(F.coalesce("like_count", F.lit(0))).alias("total_likes"),
         F.sum(F.coalesce("reply_count", F.lit(0))).alias("total_replies"),
-        F.approx_count_distinct("tweet_id", rsd).alias("tweet_count"),
+        _hll(F.col("tweet_id"), lg_k).alias("tweet_count"),
     )
     members = segment_membership(tables.entities, segments)
     return per_entity.join(members, "entity_id", "inner").select(*ROLLUP_COLUMNS)

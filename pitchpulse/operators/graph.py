@@ -49,7 +49,7 @@ def connected_components(edges: DataFrame, max_iterations: int = 1000) -> DataFr
 
 
 def pagerank(
-    edges: DataFrame, damping: float = 0.85, tol: float = 1e-10, max_iterations: int = 500, check_every: int = 5
+    edges: DataFrame, damping: float = 0.85, tol: float = 1e-10, max_iterations: int = 500, check_every: int = 10
 ) -> DataFrame:
     """PageRank of the undirected weighted graph; ranks sum to 1.
 

@@ -34,10 +34,10 @@ def author_concentration(tables: Tables) -> DataFrame:
     )
 
 
-def approx_unique_authors(tables: Tables, rsd: float = 0.01) -> DataFrame:
-    """Per entity: HyperLogLog++ estimate of distinct authors of its tweets."""
+def approx_unique_authors(tables: Tables, lg_k: int = 12) -> DataFrame:
+    """Per entity: HLL sketch estimate of distinct authors of its tweets (about 1.6% error at lg_k 12)."""
     return entity_tweet_authors(tables).groupBy("entity_id").agg(
-        F.approx_count_distinct("author_id", rsd).alias("authors")
+        F.hll_sketch_estimate(F.hll_sketch_agg("author_id", lg_k)).alias("authors")
     )
 
 

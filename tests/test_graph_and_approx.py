@@ -141,3 +141,13 @@ def test_forecast_beats_seasonal_baseline(tables):
         err += abs(r.predicted - actual)
         base += abs(daily.get((r.entity_id, last_week), 0) - actual)
     assert err <= base
+
+
+def test_unique_authors_within_five_percent(tables):
+    from pitchpulse.operators.reach import approx_unique_authors, entity_tweet_authors
+
+    exact = {r.entity_id: r[1] for r in entity_tweet_authors(tables).groupBy("entity_id").agg(
+        F.count_distinct("author_id")).collect()}
+    got = {r.entity_id: r.authors for r in approx_unique_authors(tables).collect()}
+    assert got.keys() == exact.keys()
+    assert all(abs(got[k] - v) <= 0.05 * v for k, v in exact.items())
