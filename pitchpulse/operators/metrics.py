@@ -1,4 +1,4 @@
-"""Derived report scores, as native Column arithmetic in the reference order.
+"""Derived report scores, as native Column arithmetic in the order each formula is defined.
 
 Floating-point results depend on the order of operations, so each formula is
 written in the order the report defines it and rounded with
