@@ -47,12 +47,17 @@ def late_arrivals(tables: Tables, as_of: datetime, cutoff_hour: int = DEFAULT_CU
     known = per_label.join(first_seen, "tweet_id").select(
         "wid", "label_id", "entity_id", F.greatest("known_parts", "first_ingested").alias("known_at")
     )
-    members = segment_membership(tables.entities, tables.leagues).select("league", "entity_id")
     late = F.col("known_at") > F.lit(as_utc(as_of)).cast("timestamp")
-    out = known.join(members, "entity_id").groupBy("league", "wid").agg(
-        F.count(F.lit(1)).alias("labels"),
-        F.count_if(late).alias("late_labels"),
-        F.count_distinct(F.when(late, F.col("entity_id"))).alias("late_entities"),
+    # A label names one entity, so per-entity counts add up exactly per league;
+    # aggregating before the membership join keeps a hot entity to one row.
+    per_entity = known.groupBy("wid", "entity_id").agg(
+        F.count(F.lit(1)).alias("labels"), F.count_if(late).alias("late_labels")
+    )
+    members = segment_membership(tables.entities, tables.leagues).select("league", "entity_id")
+    out = per_entity.join(members, "entity_id").groupBy("league", "wid").agg(
+        F.sum("labels").cast("bigint").alias("labels"),
+        F.sum("late_labels").cast("bigint").alias("late_labels"),
+        F.count_if(F.col("late_labels") > 0).alias("late_entities"),
     )
     return out.join(_window_names(tables, windows), "wid").select(
         "league", "window", "labels", "late_labels", "late_entities"
