@@ -87,3 +87,50 @@ def hour_of_week_profile(tables: Tables) -> DataFrame:
         "league", F.col("bucket.weekday").alias("weekday"), F.col("bucket.hour").alias("hour"),
         "mentions", (F.col("mentions") / F.col("_league_labels")).alias("share"),
     )
+
+
+def sentiment_shift(tables: Tables, days: int = 7) -> DataFrame:
+    """Per entity: sentiment balance of the latest ``days`` fact days against the ``days`` before.
+
+    balance = (positive - negative) / mentions over distinct labels of the
+    period; shift = balance_now - balance_before. Entities need mentions in
+    both periods. The period days (at most 2 x ``days`` dates) reach the driver.
+    """
+    daily = entity_daily_series(tables)
+    recent = [r[0] for r in daily.select("day").distinct().orderBy(F.desc("day")).limit(2 * days).collect()]
+    now_days, before_days = recent[:days], recent[days:]
+    if not before_days:
+        return daily.select(
+            "entity_id", F.lit(0).cast("bigint").alias("mentions_now"), F.lit(0.0).alias("balance_now"),
+            F.lit(0).cast("bigint").alias("mentions_before"), F.lit(0.0).alias("balance_before"),
+            F.lit(0.0).alias("shift"),
+        ).limit(0)
+    period = F.when(F.col("day").isin(*now_days), F.lit("now")).when(F.col("day").isin(*before_days), F.lit("before"))
+    per = (
+        label_bucket_facts(tables, F.to_date("tweet_date"))
+        .withColumnRenamed("bucket", "day")
+        .withColumn("period", period)
+        .where(F.col("period").isNotNull())
+        .groupBy("entity_id", "period", "label_id", "sentiment")
+        .agg(F.lit(1).alias("_o"))
+        .groupBy("entity_id")
+        .agg(
+            *[
+                F.count_if(F.col("period") == F.lit(p)).alias(f"n_{p}") for p in ("now", "before")
+            ],
+            *[
+                (F.count_if((F.col("period") == F.lit(p)) & (F.col("sentiment") == F.lit("positive")))
+                 - F.count_if((F.col("period") == F.lit(p)) & (F.col("sentiment") == F.lit("negative"))))
+                .alias(f"b_{p}")
+                for p in ("now", "before")
+            ],
+        )
+    )
+    known = tables.entities.select(F.col("id").alias("entity_id"))
+    both = per.where((F.col("n_now") > 0) & (F.col("n_before") > 0)).join(known, "entity_id", "left_semi")
+    bn = F.col("b_now").cast("double") / F.col("n_now").cast("double")
+    bb = F.col("b_before").cast("double") / F.col("n_before").cast("double")
+    return both.select(
+        "entity_id", F.col("n_now").alias("mentions_now"), bn.alias("balance_now"),
+        F.col("n_before").alias("mentions_before"), bb.alias("balance_before"), (bn - bb).alias("shift"),
+    )

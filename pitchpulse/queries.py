@@ -470,3 +470,10 @@ def mention_anomaly_detection(spark: SparkSession, base: str) -> DataFrame:
     from pitchpulse.operators.forecast import mention_anomalies
 
     return mention_anomalies(_tables(spark, base))
+
+
+def entity_sentiment_shift(spark: SparkSession, base: str) -> DataFrame:
+    """Change of each entity's sentiment balance between its latest two fact weeks."""
+    from pitchpulse.operators.series import sentiment_shift
+
+    return sentiment_shift(_tables(spark, base))

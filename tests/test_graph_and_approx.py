@@ -151,3 +151,32 @@ def test_unique_authors_within_five_percent(tables):
     got = {r.entity_id: r.authors for r in approx_unique_authors(tables).collect()}
     assert got.keys() == exact.keys()
     assert all(abs(got[k] - v) <= 0.05 * v for k, v in exact.items())
+
+
+def test_sentiment_shift_matches_brute_force(spark):
+    from pitchpulse.operators.facts import mention_facts
+    from pitchpulse.operators.series import sentiment_shift
+    from pitchpulse.sources.tables import load_tables
+    from tests.conftest import data_dir
+
+    small = load_tables(spark, data_dir("sf0.001"))
+    known = {r.id for r in small.entities.select("id").collect()}
+    facts = [r for r in mention_facts(small).collect() if r.tweet_date is not None and r.entity_id in known]
+    days = sorted({r.tweet_day for r in facts}, reverse=True)
+    now, before = set(days[:7]), set(days[7:14])
+    labels = {}
+    for r in facts:
+        p = "now" if r.tweet_day in now else "before" if r.tweet_day in before else None
+        if p:
+            labels.setdefault((r.entity_id, p), {})[r.label_id] = r.sentiment
+    want = {}
+    for e in {k[0] for k in labels}:
+        if (e, "now") in labels and (e, "before") in labels:
+            bal = {p: (sum(s == "positive" for s in labels[(e, p)].values())
+                       - sum(s == "negative" for s in labels[(e, p)].values())) / len(labels[(e, p)])
+                   for p in ("now", "before")}
+            want[e] = (len(labels[(e, "now")]), len(labels[(e, "before")]), bal["now"] - bal["before"])
+    got = {r.entity_id: (r.mentions_now, r.mentions_before, r.shift) for r in sentiment_shift(small).collect()}
+    assert got.keys() == want.keys()
+    for e, (a, b, s) in want.items():
+        assert got[e][:2] == (a, b) and math.isclose(got[e][2], s, abs_tol=1e-12)
