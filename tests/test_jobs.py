@@ -88,3 +88,18 @@ def test_reports_from_stored_facts_equal_joined_sources(spark, tables, tmp_path)
     assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
     plan = a._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters" in plan or "tweet_day" in plan
+
+
+def test_snapshot_merge_is_order_and_replay_safe(spark, tables, tmp_path):
+    from pitchpulse.operators.audits import latest_tweets
+    from pitchpulse.plans.writers import merge_tweet_snapshots
+
+    tweets = tables.tweets
+    newer = tweets.where(F.col("ingested_at") >= F.lit("2025-10-01").cast("timestamp"))
+    older = tweets.where(F.col("ingested_at") < F.lit("2025-10-01").cast("timestamp"))
+    a = merge_tweet_snapshots(spark, None, newer, os.path.join(str(tmp_path), "v1"))
+    b = merge_tweet_snapshots(spark, a, older, os.path.join(str(tmp_path), "v2"))
+    c = merge_tweet_snapshots(spark, b, older, os.path.join(str(tmp_path), "v3"))
+    want = latest_tweets(tweets)
+    for got in (b, c):
+        assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
