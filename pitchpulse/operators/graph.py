@@ -49,12 +49,19 @@ def connected_components(edges: DataFrame, max_iterations: int = 1000) -> DataFr
 
 
 def pagerank(
-    edges: DataFrame, damping: float = 0.85, tol: float = 1e-10, max_iterations: int = 500, check_every: int = 10
+    edges: DataFrame,
+    damping: float = 0.85,
+    tol: float = 1e-10,
+    max_iterations: int = 500,
+    check_every: int = 4,
+    checkpoint_every: int = 20,
 ) -> DataFrame:
     """PageRank of the undirected weighted graph; ranks sum to 1.
 
     rank(v) = (1 - d)/n + d * sum_u rank(u) * w(u, v) / W(u), iterated from the
-    uniform vector until the largest change is below ``tol``.
+    uniform vector until the largest change is below ``tol``. A few iterations
+    are chained lazily, then cached and checked; every ``checkpoint_every``
+    iterations the ranks are checkpointed to cut lineage.
     """
     directed = _both_directions(edges)
     out_w = directed.groupBy("src").agg(F.sum("tweets").alias("_w"))
@@ -66,18 +73,25 @@ def pagerank(
         return out_w.select(F.col("src").alias("entity_id"), F.lit(0.0).alias("rank"))
     ranks = out_w.select(F.col("src").alias("node"), F.lit(1.0 / n).alias("rank")).checkpoint()
     base = (1.0 - damping) / n
+    cached: DataFrame | None = None
     for i in range(1, max_iterations + 1):
         contrib = norm.join(ranks.withColumnRenamed("node", "src"), "src").groupBy(F.col("dst").alias("node")).agg(
             F.sum(F.col("rank") * F.col("p")).alias("_in")
         )
-        new = ranks.select("node").join(contrib, "node", "left").select(
-            "node", (F.lit(base) + F.lit(damping) * F.coalesce(F.col("_in"), F.lit(0.0))).alias("rank")
-        )
-        if i % check_every == 0:
+        # Every node lies on an edge of the undirected graph, so every node receives a
+        # contribution; the ranks are referenced once per iteration and the plan grows linearly.
+        new = contrib.select("node", (F.lit(base) + F.lit(damping) * F.col("_in")).alias("rank"))
+        if i % checkpoint_every == 0:
             new = new.checkpoint()
+        elif i % check_every == 0:
+            new = new.persist()
+        if i % check_every == 0 or i % checkpoint_every == 0:
             delta = new.join(ranks.withColumnRenamed("rank", "old"), "node").agg(
                 F.max(F.abs(F.col("rank") - F.col("old")))
             ).first()[0]
+            if cached is not None:
+                cached.unpersist()
+            cached = new if i % checkpoint_every else None
             ranks = new
             if delta is not None and delta < tol:
                 break
