@@ -8,8 +8,11 @@ count snapshots while mention counts use distinct label ids.
 
 from __future__ import annotations
 
+from datetime import timedelta
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from pitchpulse.functions.windows import ReportWindow
 from pitchpulse.sources.tables import Tables
@@ -95,25 +98,65 @@ def window_literal(windows: list[ReportWindow]) -> Column:
     )
 
 
-def tweets_in_windows(tables: Tables, windows: list[ReportWindow]) -> DataFrame:
-    """Tweet rows tagged with every window that covers their ``tweet_date``.
-
-    A literal ``[min start, max end)`` filter reaches the Parquet scan; each row
-    then fans out to the windows (by index ``wid``) that contain it, with
-    ``is_recent`` marking the later half of that window. The window list is a
-    run parameter, so its size is known on the driver.
-    """
+def tweets_in_range(tables: Tables, windows: list[ReportWindow]) -> DataFrame:
+    """Tweet rows inside ``[min start, max end)`` of the windows (a literal filter that reaches the scan)."""
     if not windows:
         raise ValueError("at least one window is required")
     lo = min(w.start for w in windows)
     hi = max(w.end for w in windows)
-    t = _tweets(tables).where(
+    return _tweets(tables).where(
         (F.col("tweet_date") >= F.lit(lo).cast("timestamp")) & (F.col("tweet_date") < F.lit(hi).cast("timestamp"))
     )
+
+
+# Up to this many windows are matched with a literal array; more go through a day join.
+FEW_WINDOWS = 4
+
+_WINDOW_DAYS = T.StructType(
+    [
+        T.StructField("_day", T.DateType(), False),
+        T.StructField("wid", T.IntegerType(), False),
+        T.StructField("_start", T.TimestampType(), False),
+        T.StructField("_mid", T.TimestampType(), False),
+        T.StructField("_end", T.TimestampType(), False),
+    ]
+)
+
+
+def _assign_windows_by_day(df: DataFrame, windows: list[ReportWindow]) -> DataFrame:
+    """Many windows: equi-join on the UTC day against (day, window) pairs, then a range check.
+
+    The pairs table has one row per window and day it covers -- a run parameter
+    of known size (windows x at most 14 days), broadcast to every task. Each row
+    meets only the windows of its own day, and the whole step stays in
+    generated code.
+    """
+    rows = []
+    for i, w in enumerate(windows):
+        d = w.start.date()
+        while d <= (w.end - timedelta(microseconds=1)).date():
+            rows.append((d, i, w.start, w.mid, w.end))
+            d += timedelta(days=1)
+    pairs = F.broadcast(df.sparkSession.createDataFrame(rows, _WINDOW_DAYS))
+    cols = df.columns
+    j = df.withColumn("_day", F.to_date("tweet_date")).join(pairs, "_day", "inner")
+    j = j.where((F.col("tweet_date") >= F.col("_start")) & (F.col("tweet_date") < F.col("_end")))
+    return j.select(*cols, "wid", (F.col("tweet_date") >= F.col("_mid")).alias("is_recent"))
+
+
+def assign_windows(df: DataFrame, windows: list[ReportWindow]) -> DataFrame:
+    """Tag rows with every window (by index ``wid``) covering their ``tweet_date``.
+
+    ``is_recent`` marks the later half of that window. The window list is a run
+    parameter, so its size is known on the driver.
+    """
+    cols = df.columns
+    if len(windows) > FEW_WINDOWS:
+        return _assign_windows_by_day(df, windows)
     if len(windows) == 1:
         w = windows[0]
-        return t.select(
-            "*",
+        return df.select(
+            *cols,
             F.lit(0).alias("wid"),
             (F.col("tweet_date") >= F.lit(w.mid).cast("timestamp")).alias("is_recent"),
         )
@@ -121,18 +164,18 @@ def tweets_in_windows(tables: Tables, windows: list[ReportWindow]) -> DataFrame:
         window_literal(windows),
         lambda w: (F.col("tweet_date") >= w["start"]) & (F.col("tweet_date") < w["end"]),
     )
-    return (
-        t.select("*", F.explode(covering).alias("w"))
-        .select(
-            *[c for c in t.columns],
-            F.col("w.wid").alias("wid"),
-            (F.col("tweet_date") >= F.col("w.mid")).alias("is_recent"),
-        )
+    return df.select(*cols, F.explode(covering).alias("w")).select(
+        *cols, F.col("w.wid").alias("wid"), (F.col("tweet_date") >= F.col("w.mid")).alias("is_recent")
     )
 
 
-def stored_facts_in_windows(facts: DataFrame, windows: list[ReportWindow]) -> DataFrame:
-    """Rows of a stored fact table (partitioned by ``tweet_day``) tagged with their windows.
+def tweets_in_windows(tables: Tables, windows: list[ReportWindow]) -> DataFrame:
+    """Tweet rows tagged with every window that covers their ``tweet_date``."""
+    return assign_windows(tweets_in_range(tables, windows), windows)
+
+
+def stored_facts_in_range(facts: DataFrame, windows: list[ReportWindow]) -> DataFrame:
+    """Rows of a stored fact table (partitioned by ``tweet_day``) inside the windows' covering range.
 
     The literal day range prunes partitions, so a run reads only the days its
     windows cover instead of joining the full link and label tables.
@@ -145,10 +188,4 @@ def stored_facts_in_windows(facts: DataFrame, windows: list[ReportWindow]) -> Da
         (F.col("tweet_day") >= F.lit(lo.date())) & (F.col("tweet_day") <= F.lit(hi.date()))
         & (F.col("tweet_date") >= F.lit(lo).cast("timestamp")) & (F.col("tweet_date") < F.lit(hi).cast("timestamp"))
     ).select(*FACT_COLUMNS[:-1])
-    covering = F.filter(
-        window_literal(windows),
-        lambda w: (F.col("tweet_date") >= w["start"]) & (F.col("tweet_date") < w["end"]),
-    )
-    return f.select("*", F.explode(covering).alias("w")).select(
-        *FACT_COLUMNS[:-1], F.col("w.wid").alias("wid"), (F.col("tweet_date") >= F.col("w.mid")).alias("is_recent")
-    )
+    return f

@@ -14,8 +14,9 @@ and, for the momentum score, the same mention counts in the historic half
 
 Plan shape (one scan of each source for any number of windows and segments):
 
-1. tweet rows filtered to the covering time range, fanned out to windows;
-2. joined to links and labels (see :mod:`pitchpulse.operators.facts`);
+1. tweet rows filtered to the covering time range (pushed to the scan);
+2. joined to links and labels (see :mod:`pitchpulse.operators.facts`), then
+   fanned out to the windows that cover each row;
 3. aggregated per (window, label): removes tweet-snapshot repeats and keeps the
    link-id partitioning of the previous join, so no extra shuffle;
 4. aggregated per (window, entity) with ``count_if`` and a single distinct
@@ -35,7 +36,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from pitchpulse.functions.windows import ReportWindow
-from pitchpulse.operators.facts import join_facts, stored_facts_in_windows, tweets_in_windows
+from pitchpulse.operators.facts import assign_windows, join_facts, stored_facts_in_range, tweets_in_range
 from pitchpulse.operators.segments import segment_membership
 from pitchpulse.sources.tables import Tables
 
@@ -66,34 +67,85 @@ PERIOD_COLUMNS = [
 
 CLASSES = ("positive", "negative", "neutral")
 
-# Confidence is summed as an exact decimal, so the mean does not depend on how
-# rows are partitioned or how many windows share a plan.
-CONF_SUM_TYPE = "decimal(38,18)"
+# Confidence is summed exactly as an integer number of 1e-9 units, so the mean
+# does not depend on how rows are partitioned or how many windows share a plan,
+# and the sum stays a fixed-width long that hash aggregation updates in place.
+CONF_SCALE = 1_000_000_000
 
 
-def label_window_facts(
-    tables: Tables, windows: list[ReportWindow], entity_ids: DataFrame | None = None
-) -> DataFrame:
-    """One row per (window, label) with its per-fact sums and half-window flags.
-
-    Facts come from ``tables.stored_facts`` (a fact table partitioned by tweet
-    day) when one is attached, else from joining the source relations.
-    """
+def _window_range_facts(tables: Tables, windows: list[ReportWindow], entity_ids: DataFrame | None) -> DataFrame:
+    """Facts whose tweet_date falls in the covering range of the windows (not yet fanned out)."""
     if tables.stored_facts is not None:
-        facts = stored_facts_in_windows(tables.stored_facts, windows)
+        facts = stored_facts_in_range(tables.stored_facts, windows)
         if entity_ids is not None:
             facts = facts.join(entity_ids.select("entity_id"), "entity_id", "left_semi")
-    else:
-        facts = join_facts(tweets_in_windows(tables, windows), tables, entity_ids)
-    return facts.groupBy("link_id", "label_id", "wid", "entity_id", "tweet_id", "sentiment").agg(
-        F.max(F.col("is_recent")).alias("in_recent"),
-        F.max(~F.col("is_recent")).alias("in_historic"),
-        F.sum(F.col("confidence").cast(CONF_SUM_TYPE)).alias("conf_sum"),
+        return facts
+    return join_facts(tweets_in_range(tables, windows), tables, entity_ids)
+
+
+def _sums() -> list[F.Column]:
+    return [
+        F.sum(F.round(F.col("confidence") * F.lit(float(CONF_SCALE))).cast("long")).alias("conf_sum"),
         F.count("confidence").alias("conf_n"),
         F.sum(F.coalesce("retweet_count", F.lit(0))).alias("retweets"),
         F.sum(F.coalesce("like_count", F.lit(0))).alias("likes"),
         F.sum(F.coalesce("reply_count", F.lit(0))).alias("replies"),
+    ]
+
+
+def _merged_sums() -> list[F.Column]:
+    return [F.sum(c).alias(c) for c in ("conf_sum", "conf_n", "retweets", "likes", "replies")]
+
+LABEL_COLUMNS = [
+    "link_id", "label_id", "wid", "entity_id", "tweet_id", "sentiment", "in_recent", "in_historic",
+    "conf_sum", "conf_n", "retweets", "likes", "replies",
+]
+
+
+def label_window_facts(
+    tables: Tables, windows: list[ReportWindow], entity_ids: DataFrame | None = None
+) -> DataFrame:
+    """One row per (window, label) with its per-fact sums and half-window flags.
+
+    Facts come from ``tables.stored_facts`` (a fact table partitioned by tweet
+    day) when one is attached, else from joining the source relations. They
+    are combined per (label, tweet_date) and then per label before fanning out
+    to windows, so the fan-out multiplies label rows, not fact rows. A label
+    whose snapshots all share one tweet_date (the usual case) needs no further
+    aggregation after the fan-out; the others are merged per (window, label).
+    Every grouping starts with the link id, so on sort-merge plans they reuse
+    the partitioning of the label join.
+    """
+    facts = _window_range_facts(tables, windows, entity_ids)
+    # entity and tweet follow from the link, sentiment from the label: carried, not keyed.
+    carried = [F.any_value(c).alias(c) for c in ("entity_id", "tweet_id", "sentiment")]
+    by_date = facts.groupBy("link_id", "label_id", "tweet_date").agg(*carried, *_sums())
+    per_label = by_date.groupBy("link_id", "label_id").agg(
+        *carried,
+        F.min("tweet_date").alias("_first"),
+        F.max("tweet_date").alias("_last"),
+        *_merged_sums(),
     )
+    single = assign_windows(
+        per_label.where(F.col("_first") == F.col("_last")).withColumn("tweet_date", F.col("_first")), windows
+    ).select(
+        *LABEL_COLUMNS[:6],
+        F.col("is_recent").alias("in_recent"),
+        (~F.col("is_recent")).alias("in_historic"),
+        *LABEL_COLUMNS[8:],
+    )
+    several = per_label.where(F.col("_first") != F.col("_last")).select("link_id", "label_id")
+    multi = (
+        assign_windows(by_date.join(several, ["link_id", "label_id"], "left_semi"), windows)
+        .groupBy("link_id", "label_id", "wid")
+        .agg(
+            *carried,
+            F.max(F.col("is_recent")).alias("in_recent"),
+            F.max(~F.col("is_recent")).alias("in_historic"),
+            *_merged_sums(),
+        )
+    )
+    return single.unionByName(multi.select(*LABEL_COLUMNS))
 
 
 def entity_window_totals(
@@ -134,7 +186,10 @@ def segment_rollup(tables: Tables, segments: DataFrame, windows: list[ReportWind
     members = segment_membership(tables.entities, segments)
     win = _indexed_windows(tables, windows)
     joined = totals.join(members, "entity_id", "inner").join(win, "wid", "inner")
-    avg_conf = F.when(F.col("conf_n") > 0, F.col("conf_sum").cast("double") / F.col("conf_n").cast("double"))
+    avg_conf = F.when(
+        F.col("conf_n") > 0,
+        F.col("conf_sum").cast("double") / F.lit(float(CONF_SCALE)) / F.col("conf_n").cast("double"),
+    )
     return joined.select(
         "as_of",
         "window",
