@@ -137,3 +137,16 @@ def test_rollup_uses_raw_tag_text_and_exact_patterns(hand, spark):
     assert sorted(r.entity_id for r in only_top.collect()) == [1, 2]
     lower = entity_rollup(hand, segments_from_patterns(spark, ["%bundesliga%"]), w)
     assert lower.count() == 0
+
+
+def test_label_with_snapshots_on_two_dates_counts_once(hand, spark):
+    # made-up re-crawl of tweet 104 that reports a different posting time, in the other half of the window
+    extra = _frame(spark, "vw_tweets", [(104, _ts("2024-01-15 10:00:00"), 1, 1, 1)],
+                   ["id", "tweet_date", "retweet_count", "like_count", "reply_count"])
+    tweets = hand.tweets.unionByName(extra)
+    t2 = hand.replace(vw_tweets=tweets)
+    w = window_by_name(AS_OF, "cumulative")
+    r = {x.entity_id: x for x in scored_rollup(t2, [w]).collect()}[2]
+    assert (r.total_mentions, r.positive_mentions, r.negative_mentions, r.tweet_count) == (3, 1, 1, 2)
+    assert (r.total_retweets, r.total_likes, r.total_replies) == (202, 2302, 2)
+    assert (r.recent_mentions, r.historic_mentions) == (3, 2)
