@@ -103,3 +103,15 @@ def test_snapshot_merge_is_order_and_replay_safe(spark, tables, tmp_path):
     want = latest_tweets(tweets)
     for got in (b, c):
         assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+
+
+def test_command_line_daily_run(spark, tmp_path):
+    from pitchpulse.cli import main
+    from tests.conftest import data_dir
+
+    out = str(tmp_path)
+    code = main(["daily", "--source", data_dir("sf0.001"), "--out", out, "--as-of", "2025-10-30T12:00:00",
+                 "--run-id", "cli"])
+    assert code == 0
+    ledger = spark.read.parquet(os.path.join(out, "run_steps")).collect()
+    assert len(ledger) == 4 and all(r.ok for r in ledger)
