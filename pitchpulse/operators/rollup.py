@@ -36,7 +36,13 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from pitchpulse.functions.windows import ReportWindow
-from pitchpulse.operators.facts import assign_windows, join_facts, stored_facts_in_range, tweets_in_range
+from pitchpulse.operators.facts import (
+    FEW_WINDOWS,
+    assign_windows,
+    join_facts,
+    stored_facts_in_range,
+    tweets_in_range,
+)
 from pitchpulse.operators.segments import segment_membership
 from pitchpulse.sources.tables import Tables
 
@@ -108,9 +114,11 @@ def label_window_facts(
     """One row per (window, label) with its per-fact sums and half-window flags.
 
     Facts come from ``tables.stored_facts`` (a fact table partitioned by tweet
-    day) when one is attached, else from joining the source relations. They
-    are combined per (label, tweet_date) and then per label before fanning out
-    to windows, so the fan-out multiplies label rows, not fact rows. A label
+    day) when one is attached, else from joining the source relations. For a
+    run's few windows the facts fan out and are aggregated once per (window,
+    label). For long window lists (backfills) they are first combined per
+    (label, tweet_date) and per label, so the fan-out multiplies label rows,
+    not fact rows. A label
     whose snapshots all share one tweet_date (the usual case) needs no further
     aggregation after the fan-out; the others are merged per (window, label).
     Every grouping starts with the link id, so on sort-merge plans they reuse
@@ -119,6 +127,14 @@ def label_window_facts(
     facts = _window_range_facts(tables, windows, entity_ids)
     # entity and tweet follow from the link, sentiment from the label: carried, not keyed.
     carried = [F.any_value(c).alias(c) for c in ("entity_id", "tweet_id", "sentiment")]
+    if len(windows) <= FEW_WINDOWS:
+        # A run's own windows multiply rows at most by their count: fan out, then one aggregation.
+        return assign_windows(facts, windows).groupBy("link_id", "label_id", "wid").agg(
+            *carried,
+            F.max(F.col("is_recent")).alias("in_recent"),
+            F.max(~F.col("is_recent")).alias("in_historic"),
+            *_sums(),
+        ).select(*LABEL_COLUMNS)
     by_date = facts.groupBy("link_id", "label_id", "tweet_date").agg(*carried, *_sums())
     per_label = by_date.groupBy("link_id", "label_id").agg(
         *carried,

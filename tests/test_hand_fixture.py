@@ -9,6 +9,7 @@ from __future__ import annotations
 from datetime import datetime, timezone
 
 import pytest
+from pyspark.sql import functions as F
 
 from pitchpulse.functions.windows import window_by_name
 from pitchpulse.operators.metrics import add_interest_metrics
@@ -145,8 +146,18 @@ def test_label_with_snapshots_on_two_dates_counts_once(hand, spark):
                    ["id", "tweet_date", "retweet_count", "like_count", "reply_count"])
     tweets = hand.tweets.unionByName(extra)
     t2 = hand.replace(vw_tweets=tweets)
+    from datetime import timedelta
+
+    from pitchpulse.functions.windows import report_windows
+
     w = window_by_name(AS_OF, "cumulative")
-    r = {x.entity_id: x for x in scored_rollup(t2, [w]).collect()}[2]
-    assert (r.total_mentions, r.positive_mentions, r.negative_mentions, r.tweet_count) == (3, 1, 1, 2)
-    assert (r.total_retweets, r.total_likes, r.total_replies) == (202, 2302, 2)
-    assert (r.recent_mentions, r.historic_mentions) == (3, 2)
+    # one window (direct fan-out) and a long window list (labels combined before the fan-out)
+    many = [x for k in range(4) for x in report_windows(AS_OF - timedelta(days=k))]
+    for windows in ([w], many):
+        rows = scored_rollup(t2, windows).where(
+            (F.col("window") == "cumulative") & (F.col("as_of") == F.lit(AS_OF))
+        ).collect()
+        r = {x.entity_id: x for x in rows}[2]
+        assert (r.total_mentions, r.positive_mentions, r.negative_mentions, r.tweet_count) == (3, 1, 1, 2)
+        assert (r.total_retweets, r.total_likes, r.total_replies) == (202, 2302, 2)
+        assert (r.recent_mentions, r.historic_mentions) == (3, 2)
