@@ -91,9 +91,10 @@ def mention_forecast(tables: Tables) -> DataFrame:
 def mention_anomalies(tables: Tables, z_threshold: float = 4.0, min_mentions: int = 5) -> DataFrame:
     """Entity-hours whose mentions stand far above that entity's usual count for the hour of week.
 
-    The usual count is the mean over all weeks of the history (hours without
-    facts count as 0, through sums of x and x^2), with a +1 variance floor so
-    rare entities are not flagged for a single mention.
+    The usual count is the mean over the other weeks of the history at the
+    same hour of week (hours without facts count as 0, through sums of x and
+    x^2), with a +1 variance floor so rare entities are not flagged for a
+    single mention.
     """
     per_label = label_bucket_facts(tables, F.date_trunc("hour", "tweet_date"))
     hourly = per_label.groupBy("entity_id", F.col("bucket").alias("hour")).agg(F.count(F.lit(1)).alias("mentions"))
@@ -103,15 +104,18 @@ def mention_anomalies(tables: Tables, z_threshold: float = 4.0, min_mentions: in
     if span["lo"] is None:
         return hourly.select("entity_id", "hour", "mentions", F.lit(0.0).alias("expected"),
                              F.lit(0.0).alias("z_score")).limit(0)
-    weeks = max(1.0, (span["hi"] - span["lo"]).total_seconds() / (7 * 24 * 3600.0))
+    weeks = max(2.0, (span["hi"] - span["lo"]).total_seconds() / (7 * 24 * 3600.0))
     slot = [F.weekday("hour").alias("wd"), F.hour("hour").alias("hr")]
     profile = hourly.groupBy("entity_id", *slot).agg(
         F.sum("mentions").alias("_sx"), F.sum(F.col("mentions") * F.col("mentions")).alias("_sxx")
     )
-    mean = F.col("_sx") / F.lit(weeks)
-    var = F.greatest(F.col("_sxx") / F.lit(weeks) - mean * mean, F.lit(0.0))
-    profile = profile.select("entity_id", "wd", "hr", mean.alias("expected"), var.alias("_var"))
     scored = hourly.select("entity_id", "hour", "mentions", *slot).join(profile, ["entity_id", "wd", "hr"])
+    # Leave the scored hour out of its own profile, so one burst cannot hide in the spread it causes.
+    x = F.col("mentions").cast("double")
+    others = F.lit(weeks - 1.0)
+    mean = (F.col("_sx") - x) / others
+    var = F.greatest((F.col("_sxx") - x * x) / others - mean * mean, F.lit(0.0))
+    scored = scored.select("entity_id", "hour", "mentions", mean.alias("expected"), var.alias("_var"))
     z = (F.col("mentions") - F.col("expected")) / F.sqrt(F.col("_var") + F.lit(1.0))
     return scored.select("entity_id", "hour", "mentions", "expected", z.alias("z_score")).where(
         (F.col("z_score") >= F.lit(z_threshold)) & (F.col("mentions") >= F.lit(min_mentions))

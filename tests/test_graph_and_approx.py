@@ -180,3 +180,53 @@ def test_sentiment_shift_matches_brute_force(spark):
     assert got.keys() == want.keys()
     for e, (a, b, s) in want.items():
         assert got[e][:2] == (a, b) and math.isclose(got[e][2], s, abs_tol=1e-12)
+
+
+def test_anomalies_match_brute_force_and_catch_a_spike(spark):
+    from collections import defaultdict
+    from datetime import timedelta
+
+    from pitchpulse.operators.facts import mention_facts
+    from pitchpulse.operators.forecast import mention_anomalies
+    from pitchpulse.sources.tables import SCHEMAS, load_tables
+    from tests.conftest import data_dir
+
+    small = load_tables(spark, data_dir("sf0.001"))
+    # made-up burst: 40 extra labelled mentions of one entity within one hour
+    ent = small.entities.agg(F.min("id")).first()[0]
+    t0 = small.tweets.agg(F.max("tweet_date")).first()[0].replace(minute=0, second=0, microsecond=0)
+    t0 = t0 - timedelta(days=3)
+    base_id = 10**12
+    tw = [(base_id + i, t0 + timedelta(minutes=i), 0, 0, 0, 1, "en", t0) for i in range(40)]
+    ln = [(base_id + i, base_id + i, ent, t0) for i in range(40)]
+    lb = [(base_id + i, base_id + i, "positive", 0.5, "m", t0) for i in range(40)]
+    spiked = small.replace(
+        vw_tweets=small.tweets.unionByName(spark.createDataFrame(tw, SCHEMAS["vw_tweets"])),
+        tweet_about_entities=small.links.unionByName(spark.createDataFrame(ln, SCHEMAS["tweet_about_entities"])),
+        twitter_sentiments=small.labels.unionByName(spark.createDataFrame(lb, SCHEMAS["twitter_sentiments"])),
+    )
+    got = {(r.entity_id, r.hour): (r.mentions, r.expected, r.z_score) for r in mention_anomalies(spiked).collect()}
+    assert (ent, t0) in got
+
+    known = {r.id for r in spiked.entities.select("id").collect()}
+    labels = defaultdict(set)
+    for r in mention_facts(spiked).collect():
+        if r.tweet_date is not None and r.entity_id in known:
+            labels[(r.entity_id, r.tweet_date.replace(minute=0, second=0, microsecond=0))].add(r.label_id)
+    counts = {k: len(v) for k, v in labels.items()}
+    hours = [h for _, h in counts]
+    weeks = max(2.0, (max(hours) - min(hours)).total_seconds() / (7 * 24 * 3600.0))
+    sx, sxx = defaultdict(float), defaultdict(float)
+    for (e, h), m in counts.items():
+        sx[(e, h.weekday(), h.hour)] += m
+        sxx[(e, h.weekday(), h.hour)] += m * m
+    want = {}
+    for (e, h), m in counts.items():
+        key = (e, h.weekday(), h.hour)
+        mean = (sx[key] - m) / (weeks - 1)
+        z = (m - mean) / math.sqrt(max((sxx[key] - m * m) / (weeks - 1) - mean * mean, 0.0) + 1.0)
+        if z >= 4.0 and m >= 5:
+            want[(e, h)] = (m, mean, z)
+    assert got.keys() == want.keys()
+    for k in want:
+        assert got[k][0] == want[k][0] and math.isclose(got[k][2], want[k][2], rel_tol=1e-9)
