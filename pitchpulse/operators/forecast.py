@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pitchpulse.operators.series import entity_daily_series, label_bucket_facts
+from pitchpulse.session import checkpoint_ready
 from pitchpulse.sources.tables import Tables
 
 SEASONAL_WEEKS = (1, 2, 3, 4, 6)
@@ -70,6 +71,7 @@ def forecast_days(tables: Tables) -> tuple[list[date], list[date]]:
 
 def mention_forecast(tables: Tables) -> DataFrame:
     """Predicted daily mentions for each entity with training mentions and each test day."""
+    checkpoint_ready(tables.spark)
     daily = entity_daily_series(tables).select("entity_id", "day", "mentions").checkpoint()
     test_days, valid_days = forecast_days(tables)
     if not test_days:

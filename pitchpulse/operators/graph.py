@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pitchpulse.operators.reach import comention_pairs
+from pitchpulse.session import checkpoint_ready
 
 
 def _both_directions(edges: DataFrame) -> DataFrame:
@@ -29,6 +30,7 @@ def connected_components(edges: DataFrame, max_iterations: int = 1000) -> DataFr
     takes the smallest label among itself and its neighbours; it stops when no
     label changes (after at most diameter + 1 rounds).
     """
+    checkpoint_ready(edges.sparkSession)
     directed = _both_directions(edges).select("src", "dst").checkpoint()
     labels = directed.groupBy(F.col("src").alias("node")).agg(F.min("src").alias("label")).checkpoint()
     for _ in range(max_iterations):
@@ -63,6 +65,7 @@ def pagerank(
     are chained lazily, then cached and checked; every ``checkpoint_every``
     iterations the ranks are checkpointed to cut lineage.
     """
+    checkpoint_ready(edges.sparkSession)
     directed = _both_directions(edges)
     out_w = directed.groupBy("src").agg(F.sum("tweets").alias("_w"))
     norm = directed.join(out_w, "src").select(

@@ -53,6 +53,28 @@ def ensure_checkpoint_dir(spark: SparkSession, fallback: str) -> str:
     return d.rstrip("/")
 
 
+def checkpoint_ready(spark: SparkSession) -> str:
+    """Make ``DataFrame.checkpoint()`` usable and return the folder it writes to.
+
+    The folder is the session's ``spark.checkpoint.dir`` (or the context's
+    checkpoint folder). A local-mode session without one -- a single machine,
+    where a local folder is shared by every task -- gets a fresh scratch
+    folder; a cluster session without one is an error, since checkpoints must
+    live on shared storage.
+    """
+    d = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    if d:
+        if not spark.sparkContext.getCheckpointDir():
+            spark.sparkContext.setCheckpointDir(d)
+        return d.rstrip("/")
+    if spark.sparkContext.master.startswith("local"):
+        import tempfile
+
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="pitchpulse-checkpoints-"))
+        return spark.sparkContext.getCheckpointDir().rstrip("/")
+    raise RuntimeError("spark.checkpoint.dir is not set; point it at shared storage")
+
+
 def local_session(app: str = "pitchpulse", cores: int | None = None, shuffle_partitions: int = 8) -> SparkSession:
     """A local session for trials and tests (UI off, UTC, adaptive execution)."""
     cores = cores or int(os.environ.get("SPARK_LOCAL_CORES", "8"))
