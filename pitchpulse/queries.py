@@ -176,18 +176,21 @@ def roster_coverage(spark: SparkSession, base: str, as_of: datetime = DEFAULT_AS
 
 
 def pregame_snapshot(spark: SparkSession, base: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+    """Attributes of the entities on the pregame watchlist, stamped with the run instant."""
     from pitchpulse.operators.watchlist import pregame_snapshot as _snap
 
     return _snap(_tables(spark, base), as_of)
 
 
 def live_post_snapshot(spark: SparkSession, base: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+    """Live/post-match watchlist snapshot with zero placeholder activity columns."""
     from pitchpulse.operators.watchlist import live_post_snapshot as _snap
 
     return _snap(_tables(spark, base), as_of)
 
 
 def live_watchlist_metrics(spark: SparkSession, base: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+    """Live/post-match watchlist snapshot with the last 24 hours' real activity."""
     from pitchpulse.operators.watchlist import live_watchlist_metrics as _snap
 
     return _snap(_tables(spark, base), as_of)
@@ -210,18 +213,21 @@ def hourly_watchlist_snapshots(spark: SparkSession, base: str, as_of: datetime =
 
 
 def run_health_alerts(spark: SparkSession, base: str) -> DataFrame:
+    """FAILED, WARNING or OK per run of the step ledger, with the steps behind it."""
     from pitchpulse.operators.quality import run_health
 
     return run_health(_tables(spark, base).run_steps)
 
 
 def step_duration_profile(spark: SparkSession, base: str) -> DataFrame:
+    """Outcome counts and duration statistics per step name of the ledger."""
     from pitchpulse.operators.quality import step_duration_profile as _profile
 
     return _profile(_tables(spark, base).run_steps)
 
 
 def report_audit_summary(spark: SparkSession, base: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+    """Per report of a run: rows, zero-activity rows and a sample of their teams."""
     from pitchpulse.operators.quality import report_audit
 
     t = _tables(spark, base)
@@ -229,6 +235,7 @@ def report_audit_summary(spark: SparkSession, base: str, as_of: datetime = DEFAU
 
 
 def report_profile(spark: SparkSession, base: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+    """Per report of a run: rows and distinct teams after the roster filter."""
     from pitchpulse.operators.quality import report_profile as _profile
 
     t = _tables(spark, base)
@@ -236,6 +243,7 @@ def report_profile(spark: SparkSession, base: str, as_of: datetime = DEFAULT_AS_
 
 
 def zero_activity_rows(spark: SparkSession, base: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+    """Qualifying segment members without any activity in a window of the run."""
     return rp.zero_activity_rows(_tables(spark, base), as_of)
 
 
@@ -257,48 +265,56 @@ def mention_facts(spark: SparkSession, base: str) -> DataFrame:
 
 
 def dangling_reference_audit(spark: SparkSession, base: str) -> DataFrame:
+    """Counts of links and labels pointing to missing rows, and of unlabelled links."""
     from pitchpulse.operators.audits import dangling_references
 
     return dangling_references(_tables(spark, base))
 
 
 def link_duplicate_pairs(spark: SparkSession, base: str) -> DataFrame:
+    """Tweet and entity pairs linked more than once, with their link ids."""
     from pitchpulse.operators.audits import link_duplicate_pairs as _pairs
 
     return _pairs(_tables(spark, base).links)
 
 
 def tweet_latest_snapshot(spark: SparkSession, base: str) -> DataFrame:
+    """The latest crawl of every tweet (current-state tweet table)."""
     from pitchpulse.operators.audits import latest_tweets
 
     return latest_tweets(_tables(spark, base).tweets)
 
 
 def latest_sentiment_per_link(spark: SparkSession, base: str) -> DataFrame:
+    """The newest sentiment label of every link."""
     from pitchpulse.operators.audits import latest_labels
 
     return latest_labels(_tables(spark, base).labels)
 
 
 def sentiment_label_profile(spark: SparkSession, base: str) -> DataFrame:
+    """Raw sentiment spellings, their counts and whether reports classify them."""
     from pitchpulse.operators.audits import sentiment_profile
 
     return sentiment_profile(_tables(spark, base).labels)
 
 
 def repeated_tweet_audit(spark: SparkSession, base: str) -> DataFrame:
+    """Tweets crawled more than once: snapshots, identical copies, decreasing counters."""
     from pitchpulse.operators.audits import repeated_tweets
 
     return repeated_tweets(_tables(spark, base).tweets)
 
 
 def entity_tag_parse(spark: SparkSession, base: str) -> DataFrame:
+    """Each entity's tag text parsed into its club and remaining tags."""
     from pitchpulse.operators.audits import tag_parse
 
     return tag_parse(_tables(spark, base).entities)
 
 
 def segment_membership(spark: SparkSession, base: str) -> DataFrame:
+    """Which entities each league segment covers and the team each counts for."""
     from pitchpulse.operators.segments import segment_membership as _members
 
     t = _tables(spark, base)
@@ -306,24 +322,28 @@ def segment_membership(spark: SparkSession, base: str) -> DataFrame:
 
 
 def unattributed_entities(spark: SparkSession, base: str) -> DataFrame:
+    """Active linked non-team entities whose tags name no usable club."""
     from pitchpulse.operators.audits import unattributed
 
     return unattributed(_tables(spark, base))
 
 
 def duplicate_name_entities(spark: SparkSession, base: str) -> DataFrame:
+    """Names held by more than one entity id (NFC, trimmed, case-insensitive)."""
     from pitchpulse.operators.audits import duplicate_names
 
     return duplicate_names(_tables(spark, base).entities)
 
 
 def late_arrival_audit(spark: SparkSession, base: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+    """Per league and window: counted labels that arrived after the run instant."""
     from pitchpulse.plans.window_audits import late_arrivals
 
     return late_arrivals(_tables(spark, base), as_of)
 
 
 def report_run_diff(spark: SparkSession, base: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+    """Rows a run reported that differ from the reports recomputed from final data."""
     from pitchpulse.plans.window_audits import run_diff
 
     return run_diff(_tables(spark, base), as_of)
@@ -334,6 +354,7 @@ def report_run_diff(spark: SparkSession, base: str, as_of: datetime = DEFAULT_AS
 
 def team_attention_rollup(spark: SparkSession, base: str, league: str = DEFAULT_LEAGUE,
                           window: str = DEFAULT_WINDOW, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+    """A league report rolled up to teams: entities, mentions, engagement, interest."""
     from pitchpulse.operators.analytics import team_attention
 
     return team_attention(league_report(spark, base, league, window, as_of))
@@ -341,6 +362,7 @@ def team_attention_rollup(spark: SparkSession, base: str, league: str = DEFAULT_
 
 def player_share_of_team(spark: SparkSession, base: str, league: str = DEFAULT_LEAGUE,
                          window: str = DEFAULT_WINDOW, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+    """Each report row's share of its team's mentions and its rank in the team."""
     from pitchpulse.operators.analytics import player_share
 
     return player_share(league_report(spark, base, league, window, as_of))
@@ -348,12 +370,14 @@ def player_share_of_team(spark: SparkSession, base: str, league: str = DEFAULT_L
 
 def top_interest_per_team(spark: SparkSession, base: str, league: str = DEFAULT_LEAGUE,
                           window: str = DEFAULT_WINDOW, as_of: datetime = DEFAULT_AS_OF, k: int = 3) -> DataFrame:
+    """The k most interesting entities of each team in a league report."""
     from pitchpulse.operators.analytics import top_interest
 
     return top_interest(league_report(spark, base, league, window, as_of), k)
 
 
 def league_leaderboard(spark: SparkSession, base: str, as_of: datetime = DEFAULT_AS_OF, k: int = 20) -> DataFrame:
+    """The k most mentioned entities of every report of a run."""
     from pitchpulse.operators.analytics import leaderboard
 
     return leaderboard(daily_league_reports(spark, base, as_of), k)
@@ -361,6 +385,7 @@ def league_leaderboard(spark: SparkSession, base: str, as_of: datetime = DEFAULT
 
 def week_over_week_change(spark: SparkSession, base: str, league: str = DEFAULT_LEAGUE,
                           as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+    """Cumulative-window mentions now versus the same window a week earlier."""
     from pitchpulse.operators.analytics import mention_change
 
     now = league_report(spark, base, league, CUMULATIVE, as_of)
@@ -369,6 +394,7 @@ def week_over_week_change(spark: SparkSession, base: str, league: str = DEFAULT_
 
 
 def report_overlap(spark: SparkSession, base: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+    """Entities reported in both leagues for the same window of a run."""
     from pitchpulse.functions.windows import report_windows
     from pitchpulse.operators.analytics import league_overlap
 
@@ -377,36 +403,42 @@ def report_overlap(spark: SparkSession, base: str, as_of: datetime = DEFAULT_AS_
 
 
 def entity_daily_series(spark: SparkSession, base: str) -> DataFrame:
+    """Daily mentions by class, tweets and engagement per entity over all history."""
     from pitchpulse.operators.series import entity_daily_series as _series
 
     return _series(_tables(spark, base))
 
 
 def league_daily_sentiment(spark: SparkSession, base: str) -> DataFrame:
+    """Daily mentions and sentiment balance of each league segment."""
     from pitchpulse.operators.series import league_daily_sentiment as _series
 
     return _series(_tables(spark, base))
 
 
 def hour_of_week_profile(spark: SparkSession, base: str) -> DataFrame:
+    """Mentions per league by UTC weekday and hour, with their share of the league."""
     from pitchpulse.operators.series import hour_of_week_profile as _profile
 
     return _profile(_tables(spark, base))
 
 
 def engagement_percentiles(spark: SparkSession, base: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+    """Exact per-tweet engagement percentiles per league and window."""
     from pitchpulse.plans.window_audits import engagement_percentiles as _pct
 
     return _pct(_tables(spark, base), as_of)
 
 
 def author_concentration(spark: SparkSession, base: str) -> DataFrame:
+    """Each entity's most active author and that author's share of its tweets."""
     from pitchpulse.operators.reach import author_concentration as _conc
 
     return _conc(_tables(spark, base))
 
 
 def comention_pairs(spark: SparkSession, base: str) -> DataFrame:
+    """Entity pairs named in the same tweets, with the number of such tweets."""
     from pitchpulse.operators.reach import comention_pairs as _pairs
 
     return _pairs(_tables(spark, base))
@@ -416,18 +448,21 @@ def comention_pairs(spark: SparkSession, base: str) -> DataFrame:
 
 
 def approx_unique_authors(spark: SparkSession, base: str) -> DataFrame:
+    """Sketch estimate of the distinct authors writing about each entity."""
     from pitchpulse.operators.reach import approx_unique_authors as _authors
 
     return _authors(_tables(spark, base))
 
 
 def approx_engagement_quantiles(spark: SparkSession, base: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+    """Sketch-based engagement percentiles per league and window."""
     from pitchpulse.plans.window_audits import approx_engagement_percentiles
 
     return approx_engagement_percentiles(_tables(spark, base), as_of)
 
 
 def approx_heavy_hitters(spark: SparkSession, base: str, phi: float = 0.01) -> DataFrame:
+    """Entities holding at least a given share of all links, with link counts."""
     from pitchpulse.operators.approx import heavy_hitters
 
     return heavy_hitters(_tables(spark, base).links, phi)
@@ -435,6 +470,7 @@ def approx_heavy_hitters(spark: SparkSession, base: str, phi: float = 0.01) -> D
 
 def approx_entity_rollup(spark: SparkSession, base: str, league: str = DEFAULT_LEAGUE,
                          window: str = DEFAULT_WINDOW, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+    """The entity rollup with sketch distinct counts, for cheap previews."""
     from pitchpulse.operators.approx import approx_entity_rollup as _approx
 
     t = _tables(spark, base)
@@ -443,30 +479,35 @@ def approx_entity_rollup(spark: SparkSession, base: str, league: str = DEFAULT_L
 
 def sampled_sentiment_share(spark: SparkSession, base: str, window: str = DEFAULT_WINDOW,
                             as_of: datetime = DEFAULT_AS_OF, fraction: float = 0.01, seed: int = 7) -> DataFrame:
+    """Positive and negative label shares per league from a seeded label sample."""
     from pitchpulse.operators.approx import sampled_sentiment_share as _sample
 
     return _sample(_tables(spark, base), window_by_name(as_of, window), fraction, seed)
 
 
 def comention_components(spark: SparkSession, base: str, min_tweets: int = 25) -> DataFrame:
+    """Clusters of entities connected by strong co-mention ties."""
     from pitchpulse.operators.graph import comention_components as _cc
 
     return _cc(_tables(spark, base), min_tweets)
 
 
 def comention_rank(spark: SparkSession, base: str) -> DataFrame:
+    """PageRank of entities in the weighted co-mention graph."""
     from pitchpulse.operators.graph import comention_rank as _rank
 
     return _rank(_tables(spark, base))
 
 
 def mention_volume_forecast(spark: SparkSession, base: str) -> DataFrame:
+    """Predicted daily mentions per entity for the last seven fact days."""
     from pitchpulse.operators.forecast import mention_forecast
 
     return mention_forecast(_tables(spark, base))
 
 
 def mention_anomaly_detection(spark: SparkSession, base: str) -> DataFrame:
+    """Entity-hours whose mentions stand far above that hour of week's usual count."""
     from pitchpulse.operators.forecast import mention_anomalies
 
     return mention_anomalies(_tables(spark, base))
