@@ -107,11 +107,12 @@ def run_daily(
         if facts_path:
             tables = tables.with_stored_facts(spark.read.parquet(facts_path))
         leagues = _league_names(tables)
+        windows = report_windows(as_of, cutoff_hour)
+        schema = _report_schema(tables, windows)
     except Exception as exc:  # a setup failure ends the run as one failed step
         step("load_sources", False, time.perf_counter() - t0, 0, f"{type(exc).__name__}: {exc}", connected=False)
         return _finish(spark, out, run_id, steps, None, {}, None, None)
 
-    windows = report_windows(as_of, cutoff_hour)
     names = [f"{lg}_{w}" for lg in leagues for w in WINDOW_NAMES]
     reports_path = f"{out}/reports/run_id={run_id}"
     combined_ok = True
@@ -130,7 +131,7 @@ def run_daily(
         path = f"{out}/csv/{name}_{run_id}"
         try:
             if combined_ok:
-                df = spark.read.schema(_report_schema(tables, windows)).parquet(reports_path).where(
+                df = spark.read.schema(schema).parquet(reports_path).where(
                     F.col("report") == F.lit(name)
                 )
                 extra = shared
@@ -152,7 +153,7 @@ def run_daily(
 
     reports = None
     if csv_paths:
-        reports = spark.read.schema(_report_schema(tables, windows)).parquet(reports_path)
+        reports = spark.read.schema(schema).parquet(reports_path)
     return _finish(spark, out, run_id, steps, reports, csv_paths, reports_path, tables)
 
 
