@@ -1,6 +1,6 @@
 """Approximate and sampled variants for cheap previews over very large windows.
 
-All use Spark's mergeable sketches (HyperLogLog++, the Greenwald-Khanna
+All use Spark's mergeable sketches (DataSketches HLL, the Greenwald-Khanna
 quantile summary) or a hash-based Bernoulli sample, so they aggregate with
 partial combining like any other aggregate and never gather a group's rows.
 """
