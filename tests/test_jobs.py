@@ -115,3 +115,33 @@ def test_command_line_daily_run(spark, tmp_path):
     assert code == 0
     ledger = spark.read.parquet(os.path.join(out, "run_steps")).collect()
     assert len(ledger) == 4 and all(r.ok for r in ledger)
+
+
+def test_validated_sources_split_rows(spark, tables, tmp_path):
+    from pitchpulse.operators.audits import validation_failures
+    from pitchpulse.plans.writers import write_validated_sources
+
+    out = str(tmp_path)
+    quarantine = write_validated_sources(tables, out)
+    failures = validation_failures(tables)
+    assert quarantine.select("table", "id", "reason").exceptAll(failures).count() == 0
+    for name in ("vw_tweets", "tweet_about_entities", "twitter_sentiments", "entities"):
+        valid = spark.read.parquet(os.path.join(out, "valid", name))
+        bad_ids = failures.where(F.col("table") == name).select("id").distinct()
+        assert valid.join(bad_ids, "id", "left_semi").count() == 0
+        assert valid.count() + tables[name].join(bad_ids, "id", "left_semi").count() == tables[name].count()
+
+
+def test_hourly_snapshots_write_files_and_log(spark, tables, tmp_path):
+    from pitchpulse.operators.watchlist import hourly_snapshots
+    from pitchpulse.plans.writers import run_hourly_snapshots
+
+    out = str(tmp_path)
+    ticks = [datetime(2025, 10, 30, h, tzinfo=UTC) for h in range(3)]
+    log = run_hourly_snapshots(tables, ticks, out).collect()
+    assert len(log) == 6 and all(r.status == "ok" for r in log)
+    counts = {(r.job, r.tick): r[2] for r in hourly_snapshots(tables, ticks).groupBy("job", "tick").count().collect()}
+    for r in log:
+        assert r.rows == counts.get((r.job, r.tick.replace(tzinfo=None)), counts.get((r.job, r.tick), 0))
+        written = spark.read.option("header", True).csv(r.output)
+        assert written.count() == r.rows
