@@ -23,27 +23,32 @@ def _both_directions(edges: DataFrame) -> DataFrame:
     return a.unionByName(b)
 
 
-def connected_components(edges: DataFrame, max_iterations: int = 1000) -> DataFrame:
-    """Per node on an edge: the smallest node id reachable from it, and the component size.
+def component_labels(edges: DataFrame) -> DataFrame:
+    """For every node of the undirected ``edges`` (src, dst), the smallest node that it reaches, as ``label``.
 
-    Min-label propagation: every node starts with its own id and repeatedly
-    takes the smallest label among itself and its neighbours; it stops when no
-    label changes (after at most diameter + 1 rounds).
+    Each round gives a node the smallest label among its own and its
+    neighbours', and then the label of the node so named. The second step
+    doubles the distance that labels travel, so a long chain needs few rounds.
+    Rounds go on until no label changes.
     """
     checkpoint_ready(edges.sparkSession)
-    directed = _both_directions(edges).select("src", "dst").checkpoint()
-    labels = directed.groupBy(F.col("src").alias("node")).agg(F.min("src").alias("label")).checkpoint()
-    for _ in range(max_iterations):
-        offers = directed.join(labels.withColumnRenamed("node", "src"), "src").select(
-            F.col("dst").alias("node"), "label"
+    both = edges.select("src", "dst").unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst"))).distinct().checkpoint()
+    labels = both.groupBy(F.col("src").alias("node")).agg(F.least("src", F.min("dst")).alias("label")).checkpoint()
+    while True:
+        offers = both.join(labels, F.col("dst") == F.col("node")).groupBy("src").agg(F.min("label").alias("offer"))
+        nearer = labels.join(offers, F.col("node") == F.col("src")).select(
+            "node", F.col("label").alias("old"), F.least("label", "offer").alias("near")
         )
-        updated = labels.unionByName(offers).groupBy("node").agg(F.min("label").alias("label")).checkpoint()
-        changed = updated.join(labels.withColumnRenamed("label", "old"), "node").where(
-            F.col("label") < F.col("old")
-        ).limit(1).count()
-        labels = updated
-        if changed == 0:
-            break
+        named = labels.select(F.col("node").alias("near"), F.col("label").alias("far"))
+        moved = nearer.join(named, "near").select("node", "old", F.least("near", "far").alias("label")).checkpoint()
+        labels = moved.select("node", "label")
+        if moved.where(F.col("label") < F.col("old")).isEmpty():
+            return labels
+
+
+def connected_components(edges: DataFrame) -> DataFrame:
+    """Per node on an edge: the smallest node id reachable from it, and the component size."""
+    labels = component_labels(edges.select(F.col("entity_a").alias("src"), F.col("entity_b").alias("dst")))
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("component_size"))
     return labels.join(sizes, "label").select(
         F.col("node").alias("entity_id"), F.col("label").alias("component_id"), "component_size"
