@@ -90,7 +90,7 @@ def _letters_and_marks(word: str) -> tuple[str, ...]:
     """A word and the stops or commas after its last letter, which a tokenizer always parts."""
     core = word.rstrip(_TAIL)
     if core and len(core) < len(word) and core[-1].isalpha():
-        return (core.lower() if core.isascii() else core), word[len(core) :]
+        return (core.lower() if core.isascii() and "<" not in core else core), word[len(core) :]
     return (word,)
 
 
@@ -186,12 +186,14 @@ def pack(items: DataFrame, capacity: int, pieces_per_partition: int = PIECES_PER
 
     Needs doc_id, piece and length (1 to ``capacity``). A sequence's pieces lie
     gapless from offset 0. An empty table gives an empty one. Pieces per
-    partition bound a task's memory; every piece is packed.
+    partition bound a task's memory; every piece is packed. Sequences of one full
+    piece count from 0 up; the others have negative ids, made of the step, the
+    partition and the bin.
     """
     checkpoint_ready(items.sparkSession)
     columns = items.columns
     full = items.where(F.col("length") == capacity).select(
-        *columns, F.concat_ws("-", F.lit("full"), "doc_id", "piece").alias("_sequence"), F.lit(0).cast("long").alias("offset")
+        *columns, F.monotonically_increasing_id().alias("sequence_id"), F.lit(0).cast("long").alias("offset")
     )
     schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in items.schema)
     done, rest, last_bins, step = [full], items.where(F.col("length") < capacity), None, 0
@@ -204,20 +206,20 @@ def pack(items: DataFrame, capacity: int, pieces_per_partition: int = PIECES_PER
             rest.withColumn("_part", F.pmod(F.xxhash64("doc_id", "piece", F.lit(step)), F.lit(partitions)))
             .groupBy("_part")
             .applyInPandas(_pack_partition(capacity), f"{schema}, _part long, bin long, offset long, final boolean")
-            .withColumn("_sequence", F.concat_ws("-", F.lit(step), "_part", "bin"))
+            .withColumn("sequence_id", F.bitwise_not(F.lit(step << 52) + F.col("_part") * (1 << 24) + F.col("bin")))
             .checkpoint()
         )
         is_open = ~F.col("final")
         bins = packed.where(is_open & (F.col("offset") == 0)).count()
         ends = partitions == 1 or (last_bins is not None and bins >= last_bins)
-        done.append((packed if ends else packed.where("final")).select(*columns, "_sequence", "offset"))
+        done.append((packed if ends else packed.where("final")).select(*columns, "sequence_id", "offset"))
         if ends:
             break
         rest, last_bins, step = packed.where(is_open).select(*columns), bins, step + 1
     out = done[0]
     for part in done[1:]:
         out = out.unionByName(part)
-    return out.select(*columns, F.xxhash64("_sequence").alias("sequence_id"), "offset")
+    return out
 
 
 def packed_documents(docs: DataFrame, tokenizer: str, capacity: int = 4096, end_id: int = 1) -> DataFrame:
