@@ -9,7 +9,7 @@ widen with the inverse square root of the word count.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 MIN_WORDS = 50
@@ -163,8 +163,11 @@ def judge(docs: DataFrame) -> DataFrame:
     ] or [F.struct(F.lit(0.0).alias("words"), F.lit(0.0).alias("classes"))]
     scatter = F.sqrt(F.greatest(F.col("n_words"), F.lit(1)))
     near = (F.col("_near.words") <= WORD_LIMIT + WORD_SLACK / scatter) & (F.col("_near.classes") <= CLASS_LIMIT + CLASS_SLACK / scatter)
-    return _histograms(text_counts(own)).withColumn("_near", F.array_min(F.array(*distances))).select(
+    judged = _histograms(text_counts(own)).withColumn("_near", F.array_min(F.array(*distances))).select(
         *own.columns, *results,
         F.col("_near.words").alias("word_distance"), F.col("_near.classes").alias("class_distance"),
         (~F.col("base_failed") & near).alias("kept"),
     )
+    # No filter moves below an observation. One on ``kept`` would take copies of all
+    # its nested expressions along, which multiply at each step.
+    return judged.observe(Observation(), F.count_if("kept").alias("kept"))
