@@ -17,6 +17,7 @@ from datetime import date, datetime, timedelta, timezone
 
 from pyspark.sql import SparkSession
 
+from pitchpulse.functions.windows import DEFAULT_CUTOFF_HOUR
 from pitchpulse.session import configure
 from pitchpulse.sources.tables import load_tables
 
@@ -35,6 +36,8 @@ def main(argv: list[str] | None = None) -> int:
         p = sub.add_parser(name)
         p.add_argument("--source", required=True, help="folder holding the <relation>.parquet inputs")
         p.add_argument("--out", required=True, help="output folder")
+        if name in ("daily", "backfill"):
+            p.add_argument("--cutoff-hour", type=int, default=DEFAULT_CUTOFF_HOUR, help="UTC hour at which windows end")
         if name == "daily":
             p.add_argument("--as-of", help="run instant (ISO 8601, UTC if no offset); default now")
             p.add_argument("--facts", help="day-partitioned fact table to read instead of joining sources")
@@ -55,7 +58,7 @@ def main(argv: list[str] | None = None) -> int:
     if args.command == "daily":
         from pitchpulse.plans.daily_run import run_daily
 
-        outcome = run_daily(spark, tables, args.out, _instant(args.as_of), args.run_id, facts_path=args.facts)
+        outcome = run_daily(spark, tables, args.out, _instant(args.as_of), args.run_id, cutoff_hour=args.cutoff_hour, facts_path=args.facts)
         status = outcome.health.first().status
         print(f"run {outcome.run_id}: {status}")
         return 0 if status != "FAILED" else 1
@@ -67,7 +70,7 @@ def main(argv: list[str] | None = None) -> int:
             datetime(d.year, d.month, d.day, args.hour, tzinfo=timezone.utc)
             for d in (args.start + timedelta(days=i) for i in range(days))
         ]
-        run_backfill(spark, tables, instants, args.out, batch_size=args.batch_size)
+        run_backfill(spark, tables, instants, args.out, batch_size=args.batch_size, cutoff_hour=args.cutoff_hour)
         return 0
     if args.command == "facts":
         from pitchpulse.plans.writers import write_mention_facts

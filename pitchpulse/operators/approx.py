@@ -21,13 +21,13 @@ def _hll(c: F.Column, lg_k: int) -> F.Column:
     return F.hll_sketch_estimate(F.hll_sketch_agg(c, lg_k))
 
 
-def approx_entity_rollup(tables: Tables, segments: DataFrame, window: ReportWindow, lg_k: int = 14) -> DataFrame:
+def approx_entity_rollup(tables: Tables, segments: DataFrame, window: ReportWindow, lg_k: int = 16) -> DataFrame:
     """The entity rollup with HLL sketch distinct counts; sums and mean confidence exact.
 
     It skips the per-label pre-aggregation of the exact rollup: facts go
     straight into one map-side-combined aggregation per entity. The sketches
-    (Apache DataSketches HLL, 2^lg_k buckets, about 0.8% relative error at
-    lg_k = 14) stay in compact list/set modes for small counts, so most
+    (Apache DataSketches HLL, 2^lg_k buckets, about 0.4% relative error at
+    lg_k = 16) stay in compact list/set modes for small counts, so most
     per-entity buffers are small.
     """
     facts = join_facts(tweets_in_windows(tables, [window]), tables)

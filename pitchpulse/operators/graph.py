@@ -10,6 +10,8 @@ first iteration.
 
 from __future__ import annotations
 
+from itertools import count
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -58,15 +60,14 @@ def connected_components(edges: DataFrame) -> DataFrame:
 def pagerank(
     edges: DataFrame,
     damping: float = 0.85,
-    tol: float = 1e-10,
-    max_iterations: int = 500,
+    tol: float = 1e-6,
     check_every: int = 4,
     checkpoint_every: int = 20,
 ) -> DataFrame:
     """PageRank of the undirected weighted graph; ranks sum to 1.
 
     rank(v) = (1 - d)/n + d * sum_u rank(u) * w(u, v) / W(u), iterated from the
-    uniform vector until the largest change is below ``tol``. A few iterations
+    nodes' shares of all weight until no rank changes by more than ``tol`` of itself. A few iterations
     are chained lazily, then cached and checked; every ``checkpoint_every``
     iterations the ranks are checkpointed to cut lineage.
     """
@@ -76,13 +77,13 @@ def pagerank(
     norm = directed.join(out_w, "src").select(
         "src", "dst", (F.col("tweets") / F.col("_w")).alias("p")
     ).checkpoint()
-    n = out_w.count()
+    n, total = out_w.agg(F.count(F.lit(1)), F.sum("_w")).first()
     if n == 0:
         return out_w.select(F.col("src").alias("entity_id"), F.lit(0.0).alias("rank"))
-    ranks = out_w.select(F.col("src").alias("node"), F.lit(1.0 / n).alias("rank")).checkpoint()
+    ranks = out_w.select(F.col("src").alias("node"), (F.col("_w") / F.lit(total)).alias("rank")).checkpoint()
     base = (1.0 - damping) / n
     cached: DataFrame | None = None
-    for i in range(1, max_iterations + 1):
+    for i in count(1):
         contrib = norm.join(ranks.withColumnRenamed("node", "src"), "src").groupBy(F.col("dst").alias("node")).agg(
             F.sum(F.col("rank") * F.col("p")).alias("_in")
         )
@@ -95,7 +96,7 @@ def pagerank(
             new = new.persist()
         if i % check_every == 0 or i % checkpoint_every == 0:
             delta = new.join(ranks.withColumnRenamed("rank", "old"), "node").agg(
-                F.max(F.abs(F.col("rank") - F.col("old")))
+                F.max(F.abs(F.col("rank") - F.col("old")) / F.col("rank"))
             ).first()[0]
             if cached is not None:
                 cached.unpersist()

@@ -34,8 +34,8 @@ def author_concentration(tables: Tables) -> DataFrame:
     )
 
 
-def approx_unique_authors(tables: Tables, lg_k: int = 12) -> DataFrame:
-    """Per entity: HLL sketch estimate of distinct authors of its tweets (about 1.6% error at lg_k 12)."""
+def approx_unique_authors(tables: Tables, lg_k: int = 16) -> DataFrame:
+    """Per entity: HLL sketch estimate of distinct authors of its tweets (about 0.4% error at lg_k 16)."""
     return entity_tweet_authors(tables).groupBy("entity_id").agg(
         F.hll_sketch_estimate(F.hll_sketch_agg("author_id", lg_k)).alias("authors")
     )

@@ -8,9 +8,6 @@ from pyspark.sql import types as T
 
 from pitchpulse.functions.tags import matches_any_pattern, team_attribution
 
-# Segments are configuration: a report run covers at most this many leagues.
-MAX_SEGMENTS = 10_000
-
 SEGMENTS_SCHEMA = T.StructType(
     [T.StructField("league", T.StringType()), T.StructField("patterns", T.ArrayType(T.StringType()))]
 )
@@ -37,8 +34,8 @@ def segment_membership(entities: DataFrame, segments: DataFrame) -> DataFrame:
 
     The match is a case-sensitive LIKE on the tag text as stored, so
     ``%Bundesliga%`` also matches ``2. Bundesliga``. Segments are a small
-    configuration relation (its size is checked); the join is a theta join
-    planned as a broadcast nested loop with the segments as the broadcast side.
+    configuration relation; LIKE needs a theta join, whose form the optimizer
+    picks from the segments' size.
 
     Columns: league, entity_id, entity_name, entity_type, team_name.
     """
@@ -49,10 +46,6 @@ def segment_membership(entities: DataFrame, segments: DataFrame) -> DataFrame:
         "tags",
     )
     segs = segments.select("league", "patterns")
-    if segs.limit(MAX_SEGMENTS + 1).count() > MAX_SEGMENTS:
-        raise ValueError(f"more than {MAX_SEGMENTS} segments; segments must be a small configuration table")
-    # Bounded above: broadcast, so the pattern join is a broadcast nested loop, never a cartesian product.
-    segs = F.broadcast(segs)
     return ents.join(segs, matches_any_pattern(ents["tags"], segs["patterns"]), "inner").select(
         "league",
         "entity_id",

@@ -19,6 +19,7 @@ from pyspark.sql import types as T
 from pitchpulse.functions.windows import DEFAULT_CUTOFF_HOUR, WINDOW_NAMES, as_utc
 from pitchpulse.plans.daily_run import LEDGER_SCHEMA, _league_names
 from pitchpulse.plans.reports import backfill_reports
+from pitchpulse.sources.stored import read_stored
 from pitchpulse.sources.tables import Tables
 
 COMPLETED_SCHEMA = T.StructType(
@@ -32,10 +33,7 @@ def as_of_key(ts: datetime) -> str:
 
 def completed_instants(spark: SparkSession, out: str) -> set[datetime]:
     """Instants whose reports were fully written (one marker row each)."""
-    try:
-        rows = spark.read.schema(COMPLETED_SCHEMA).parquet(f"{out}/_completed").select("as_of").distinct().collect()
-    except Exception:  # no marker table yet: nothing finished
-        return set()
+    rows = read_stored(spark, f"{out}/_completed", COMPLETED_SCHEMA).select("as_of").distinct().collect()
     return {as_utc(r[0]) for r in rows}
 
 
@@ -60,8 +58,8 @@ def run_backfill(
         t0 = time.perf_counter()
         rows = backfill_reports(tables, batch, cutoff_hour)
         keyed = rows.withColumn("as_of_key", F.date_format("as_of", "yyyyMMdd'T'HHmmss'Z'"))
-        keyed.write.mode("overwrite").partitionBy("as_of_key").parquet(f"{out}/reports")
-        written = spark.read.parquet(f"{out}/reports").where(
+        keyed.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("as_of_key").parquet(f"{out}/reports")
+        written = read_stored(spark, f"{out}/reports", keyed.schema).where(
             F.col("as_of_key").isin(*[as_of_key(a) for a in batch])
         )
         # (instant, report) counts: at most len(batch) * number of reports rows.
@@ -78,4 +76,6 @@ def run_backfill(
         spark.createDataFrame([(a, now) for a in batch], COMPLETED_SCHEMA).write.mode("append").parquet(
             f"{out}/_completed"
         )
-    return spark.read.parquet(f"{out}/reports").drop("as_of_key")
+    row_schema = backfill_reports(tables, sorted(done | set(pending))[:1], cutoff_hour).schema
+    schema = T.StructType([*row_schema.fields, T.StructField("as_of_key", T.StringType())])
+    return read_stored(spark, f"{out}/reports", schema).drop("as_of_key")

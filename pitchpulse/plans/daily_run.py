@@ -30,7 +30,6 @@ from pitchpulse.sources.tables import SCHEMAS, Tables, load_tables
 
 LEDGER_SCHEMA = SCHEMAS["run_steps"]
 REPORT_SOURCES = ("entities", "tweet_about_entities", "twitter_sentiments", "vw_tweets", "leagues", "lineups")
-MAX_SEGMENTS = 10_000
 
 
 @dataclass
@@ -62,10 +61,7 @@ def write_csv(df: DataFrame, path: str) -> None:
 
 
 def _league_names(tables: Tables) -> list[str]:
-    rows = tables.leagues.select("league").distinct().limit(MAX_SEGMENTS + 1).collect()
-    if len(rows) > MAX_SEGMENTS:
-        raise ValueError(f"more than {MAX_SEGMENTS} league segments")
-    return sorted(r[0] for r in rows)
+    return sorted(r[0] for r in tables.leagues.select("league").distinct().collect())
 
 
 def _ledger(spark: SparkSession, rows: list[tuple]) -> DataFrame:
@@ -149,7 +145,7 @@ def run_daily(
             csv_paths[name] = path
             step(name, True, time.perf_counter() - t1 + extra, n, "")
         except Exception as exc:  # record and continue with the next report
-            step(name, False, time.perf_counter() - t1, 0, f"{type(exc).__name__}: {str(exc)[:500]}")
+            step(name, False, time.perf_counter() - t1, 0, f"{type(exc).__name__}: {exc}")
 
     reports = None
     if csv_paths:

@@ -12,6 +12,7 @@ from pitchpulse.functions.windows import as_utc
 from pitchpulse.operators.audits import latest_tweets, valid_rows, validation_failures
 from pitchpulse.operators.facts import mention_facts
 from pitchpulse.operators.watchlist import hourly_snapshots
+from pitchpulse.sources.stored import read_stored
 from pitchpulse.sources.tables import REPORT_SOURCES, Tables, conform
 
 
@@ -19,8 +20,8 @@ def write_validated_sources(tables: Tables, out_dir: str) -> DataFrame:
     """Write each fact source's passing rows and a quarantine of failing (table, id, reason) rows."""
     out = out_dir.rstrip("/")
     failures = validation_failures(tables)
-    failures.write.mode("overwrite").partitionBy("table").parquet(f"{out}/quarantine")
-    stored = tables.spark.read.parquet(f"{out}/quarantine")
+    failures.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("table").parquet(f"{out}/quarantine")
+    stored = read_stored(tables.spark, f"{out}/quarantine", failures.schema)
     for name in REPORT_SOURCES:
         valid_rows(tables, stored, name).write.mode("overwrite").parquet(f"{out}/valid/{name}")
     return stored
@@ -50,10 +51,8 @@ def write_mention_facts(tables: Tables, out_dir: str, since: datetime | None = N
     written days, so a rerun converges to the same table.
     """
     facts = mention_facts(tables)
-    spark = tables.spark
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
     if since is None:
-        facts.write.mode("overwrite").partitionBy("tweet_day").parquet(out_dir)
+        facts.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("tweet_day").parquet(out_dir)
         return []
     days = touched_days(tables, since)
     if days:
@@ -61,7 +60,7 @@ def write_mention_facts(tables: Tables, out_dir: str, since: datetime | None = N
         keep = F.col("tweet_day").isin(*dated) if dated else F.lit(False)
         if None in days:
             keep = keep | F.col("tweet_day").isNull()
-        facts.where(keep).write.mode("overwrite").partitionBy("tweet_day").parquet(out_dir)
+        facts.where(keep).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("tweet_day").parquet(out_dir)
     return days
 
 
@@ -96,7 +95,7 @@ def run_hourly_snapshots(tables: Tables, ticks: list[datetime], out_dir: str) ->
     snaps = hourly_snapshots(tables, ticks).withColumn("tick_key", F.date_format("tick", "yyyyMMdd'T'HHmm'Z'"))
     status = "ok"
     try:
-        snaps.write.mode("overwrite").partitionBy("job", "tick_key").option("header", True).csv(f"{out}/snapshots")
+        snaps.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("job", "tick_key").option("header", True).csv(f"{out}/snapshots")
     except Exception:  # logged per job and tick below
         status = "failed"
     counts = {}

@@ -24,6 +24,7 @@ from pitchpulse.operators.audits import latest_labels, latest_tweets
 from pitchpulse.operators.facts import FACT_COLUMNS
 from pitchpulse.operators.hourly import hourly_mention_counts, spike_alerts, trailing_24h_by_hour
 from pitchpulse.operators.quality import run_health
+from pitchpulse.sources.stored import read_stored as _read
 from pitchpulse.sources.tables import SCHEMAS
 
 MAX_PART_GAP = "30 days"
@@ -34,19 +35,6 @@ def _write_batch(df: DataFrame, path: str, batch_id: int, *partition_by: str) ->
     df.withColumn("batch", F.lit(batch_id)).write.mode("overwrite").partitionBy(*partition_by, "batch").parquet(path)
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
-
-
-def _read(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """Read an internal table with its known schema; a missing or empty folder reads as empty."""
-    if not _exists(spark, path):
-        return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(path)
-
-
 _L, _TS, _D = T.LongType(), T.TimestampType(), T.DateType()
 BATCH = T.StructField("batch", T.IntegerType())
 PROGRESS_SCHEMA = T.StructType([T.StructField("max_event", _TS), BATCH])
@@ -162,9 +150,9 @@ def attention_batch_writer(paths: AttentionPaths, entities: DataFrame, members:
                            lateness: timedelta = timedelta(days=30)):
     """The ``foreachBatch`` function of the attention stream.
 
-    Per micro-batch: facts whose tweet is older than the event-time watermark
-    (latest tweet_date seen before this batch minus ``lateness``) go to the
-    quarantine; the others are appended to the fact table; hourly counts,
+    Per micro-batch: all facts are appended to the fact table; those whose tweet
+    is older than the event-time watermark (latest tweet_date seen before this
+    batch minus ``lateness``) are also copied to the quarantine; hourly counts,
     trailing reports and spike alerts are recomputed for the touched days;
     alerts not sent before are appended to the sent log once.
     """
@@ -181,17 +169,15 @@ def attention_batch_writer(paths: AttentionPaths, entities: DataFrame, members:
         if watermark is not None:
             late_cond = F.col("tweet_date") < F.lit(watermark)
             late = batch.where(late_cond)
-            on_time = batch.where(~late_cond | F.col("tweet_date").isNull())
         else:
             late = batch.limit(0)
-            on_time = batch
         _write_batch(late.withColumn("watermark", F.lit(watermark).cast("timestamp")), paths.quarantine, batch_id)
-        _write_batch(on_time, paths.facts, batch_id, "tweet_day")
+        _write_batch(batch, paths.facts, batch_id, "tweet_day")
         max_event = batch.agg(F.max("tweet_date").alias("max_event"))
         _write_batch(max_event, paths.progress, batch_id)
 
         # Touched days: one value per calendar day.
-        days = [r[0] for r in on_time.select("tweet_day").distinct().collect()]
+        days = [r[0] for r in batch.select("tweet_day").distinct().collect()]
         dated = sorted(d for d in days if d is not None)
         if dated:
             spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
@@ -214,6 +200,11 @@ def attention_batch_writer(paths: AttentionPaths, entities: DataFrame, members:
             alerts = spike_alerts(near_counts).withColumn("day", F.to_date("hour"))
             alerts = alerts.where(F.col("day").isin(*ends))
             alerts.write.mode("overwrite").partitionBy("day").parquet(paths.alerts)
+            # Dynamic overwrite leaves a day alone that has no alerts any more.
+            had = _read(spark, paths.alerts, ALERTS_SCHEMA).where(F.col("day").isin(*ends)).select("day").distinct()
+            for (day,) in had.join(alerts.select("day").distinct(), "day", "left_anti").collect():
+                empty = spark.createDataFrame([], T.StructType(ALERT_FIELDS))
+                empty.write.mode("overwrite").parquet(f"{paths.alerts}/day={day}")
             fresh = _read(spark, paths.alerts, ALERTS_SCHEMA).where(F.col("day").isin(*ends)).drop("day")
             sent = _read(spark, paths.sent, SENT_SCHEMA).where(F.col("batch") != F.lit(batch_id))
             fresh = fresh.join(sent.select("entity_id", "hour"), ["entity_id", "hour"], "left_anti")
@@ -244,7 +235,13 @@ def read_trailing(spark: SparkSession, paths: AttentionPaths) -> DataFrame:
     return _read(spark, paths.trailing, TRAILING_SCHEMA).drop("day")
 
 
+def read_alerts(spark: SparkSession, paths: AttentionPaths) -> DataFrame:
+    """Spikes by the counts as they are now."""
+    return _read(spark, paths.alerts, ALERTS_SCHEMA).drop("day")
+
+
 def read_sent_alerts(spark: SparkSession, paths: AttentionPaths) -> DataFrame:
+    """Each alert once, with the counts at the time it was sent."""
     return _read(spark, paths.sent, SENT_SCHEMA).drop("batch")
 
 

@@ -127,6 +127,10 @@ def test_validated_sources_split_rows(spark, tables, tmp_path):
     assert quarantine.select("table", "id", "reason").exceptAll(failures).count() == 0
     for name in ("vw_tweets", "tweet_about_entities", "twitter_sentiments", "entities"):
         valid = spark.read.parquet(os.path.join(out, "valid", name))
+        if name == "vw_tweets":
+            assert valid.exceptAll(tables[name].where("tweet_date IS NOT NULL")).isEmpty()
+            assert valid.count() == tables[name].where("tweet_date IS NOT NULL").count()
+            continue
         bad_ids = failures.where(F.col("table") == name).select("id").distinct()
         assert valid.join(bad_ids, "id", "left_semi").count() == 0
         assert valid.count() + tables[name].join(bad_ids, "id", "left_semi").count() == tables[name].count()
