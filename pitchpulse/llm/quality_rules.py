@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
+from pitchpulse.session import checkpoint_ready
+
 MIN_WORDS = 50
 MAX_REPEATED_PERCENT = 50
 #: Largest distance from the nearest language for a very long text, and the allowance at one word.
@@ -27,7 +29,15 @@ COMMON_WORDS = tuple(dict.fromkeys(
     "de la le et les des un que "
     "el y los se por con para una".split()
 ))
-_SPACE = r"[\x20\x09-\x0D]+"
+_COMMON_FORMS = (*COMMON_WORDS, *map(str.capitalize, COMMON_WORDS))
+_SPACES = " \t\n\x0b\x0c\r"
+
+
+def _split_words(text: Column) -> Column:
+    """Words between ASCII white space; a split at a single character needs no regular expression."""
+    for c in _SPACES[1:]:
+        text = F.replace(text, F.lit(c), F.lit(" "))
+    return F.array_remove(F.split(text, " "), "")
 
 
 def _without(text: Column, chars: str) -> Column:
@@ -74,22 +84,20 @@ def text_counts(docs: DataFrame) -> DataFrame:
     """``docs`` with its base counts, the base verdict, and the two histograms as counts."""
     own = [docs[f"`{c}`"] for c in docs.columns]
     text = F.coalesce(docs["text"], F.lit(""))
-    trimmed = F.btrim(text, F.lit(" \t\n\x0b\x0c\r"))
     lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(r"[^\x20\x09-\x0D]"))
     split = docs.select(
         *own,
         text.alias("_text"),
-        F.when(trimmed == "", F.array().cast("array<string>")).otherwise(F.split(trimmed, _SPACE)).alias("_words"),
+        _split_words(text).alias("_words"),
         F.length(F.bin(F.length(text))).alias("_bits"),
         lines.alias("_lines"),
         _removed(text, r"\p{L}+").alias("_no_letters"),
-        F.split(_without(F.lower(trimmed), ".,;:!?"), _SPACE).alias("_plain"),
     )
     own = [F.col(f"`{c}`") for c in docs.columns]
     counted = split.select(
         *own, "_words",
         F.size("_words").cast("long").alias("n_words"),
-        F.length(_without(F.col("_text"), " \t\n\x0b\x0c\r")).cast("long").alias("word_chars"),
+        F.length(_without(F.col("_text"), _SPACES)).cast("long").alias("word_chars"),
         (F.length("_no_letters") - F.length(_without(F.col("_no_letters"), SYMBOLS))).cast("long").alias("n_symbols"),
         (F.size("_lines") - F.size(F.array_distinct("_lines"))).cast("long").alias("n_dup_lines"),
         _windows(F.col("_words"), F.col("_bits")).alias("_windows"), "_bits",
@@ -97,7 +105,7 @@ def text_counts(docs: DataFrame) -> DataFrame:
         F.length("_no_letters").alias("_others"),
         F.length(_removed(F.col("_text"), r"\P{Lu}+")).alias("_upper"),
         F.length(_removed(F.col("_no_letters"), r"\P{N}+")).alias("_digits"),
-        F.concat(F.lit(" "), F.array_join(F.filter("_plain", lambda w: w.isin(*COMMON_WORDS)), "  "), F.lit(" ")).alias("_hits"),
+        F.concat(F.lit(" "), F.lower(F.array_join(F.filter("_words", lambda w: w.isin(*_COMMON_FORMS)), "  ")), F.lit(" ")).alias("_hits"),
     )
     counted = counted.withColumn("_windows", _beside_alike(F.col("_windows"), F.col("_bits")))
     count = lambda word: (F.length("_hits") - F.length(F.replace(F.col("_hits"), F.lit(f" {word} "), F.lit("")))) / (len(word) + 2)
@@ -139,7 +147,9 @@ def language_references(docs: DataFrame) -> list[tuple[list[float], list[float]]
     """Mean histograms of classes and of common words for each language that holds its share of the documents."""
     long_enough = _histograms(text_counts(docs.select("text", "lang"))).where((F.col("n_words") >= MIN_WORDS) & F.col("lang").isNotNull())
     means = (F.array(*(F.avg(F.col(name)[i]) for i in range(n))).alias(name) for name, n in (("_classes", 6), ("_common", len(COMMON_WORDS) + 1)))
-    by_language = long_enough.groupBy("lang").agg(F.count("*").alias("n"), *means)
+    # Checkpointed, as the total would count all texts again.
+    checkpoint_ready(docs.sparkSession)
+    by_language = long_enough.groupBy("lang").agg(F.count("*").alias("n"), *means).checkpoint()
     everything = by_language.agg(F.sum("n").alias("all"))
     rows = by_language.join(everything, F.col("n") >= MIN_LANGUAGE_SHARE * F.col("all")).orderBy("lang").collect()
     return [(list(r["_classes"]), list(r["_common"])) for r in rows]
