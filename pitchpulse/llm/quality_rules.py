@@ -4,7 +4,9 @@ A document's histogram of character classes and its histogram of common words
 are compared with references, the mean histograms of each language in the
 corpus, by Jensen-Shannon distance. Symbol noise, shouting, number tables and
 word lists lie far from every reference. Short texts scatter more, so the limits
-widen with the inverse square root of the word count.
+widen with the inverse square root of the word count. A language with few
+documents has no stable means; its documents are compared by character classes
+alone, with the medians of their own language and the means of the others.
 """
 
 from __future__ import annotations
@@ -19,8 +21,8 @@ MAX_REPEATED_PERCENT = 50
 #: Largest distance from the nearest language for a very long text, and the allowance at one word.
 CLASS_LIMIT, CLASS_SLACK = 0.12, 1.1
 WORD_LIMIT, WORD_SLACK = 0.05, 2.2
-#: A language needs this share of the documents for a reference, so there are at most 100 references.
-MIN_LANGUAGE_SHARE = 0.01
+#: With fewer documents of ``MIN_WORDS`` words, a mean of words scatters by more than ``WORD_LIMIT`` itself.
+STABLE_DOCUMENTS = 40
 SYMBOLS = "#*$%&|<>"
 #: Frequent function words of English, German, French and Spanish.
 COMMON_WORDS = tuple(dict.fromkeys(
@@ -143,37 +145,42 @@ def _histograms(counted: DataFrame) -> DataFrame:
     })
 
 
-def language_references(docs: DataFrame) -> list[tuple[list[float], list[float]]]:
-    """Mean histograms of classes and of common words for each language that holds its share of the documents."""
+def language_references(docs: DataFrame) -> DataFrame:
+    """Number of documents, mean histograms of classes and of common words, and median shares of classes, for each language with long enough texts."""
     long_enough = _histograms(text_counts(docs.select("text", "lang"))).where((F.col("n_words") >= MIN_WORDS) & F.col("lang").isNotNull())
+    # A few odd texts move the mean of a small language, but not its medians.
+    medians = F.array(*(F.percentile_approx(F.col("_classes")[i], 0.5) for i in range(6))).alias("_medians")
     means = (F.array(*(F.avg(F.col(name)[i]) for i in range(n))).alias(name) for name, n in (("_classes", 6), ("_common", len(COMMON_WORDS) + 1)))
-    # Checkpointed, as the total would count all texts again.
+    # Checkpointed, as each use would count all texts again.
     checkpoint_ready(docs.sparkSession)
-    by_language = long_enough.groupBy("lang").agg(F.count("*").alias("n"), *means).checkpoint()
-    everything = by_language.agg(F.sum("n").alias("all"))
-    rows = by_language.join(everything, F.col("n") >= MIN_LANGUAGE_SHARE * F.col("all")).orderBy("lang").collect()
-    return [(list(r["_classes"]), list(r["_common"])) for r in rows]
+    return long_enough.groupBy("lang").agg(F.count("*").alias("n"), *means, medians).checkpoint()
 
 
 def judge(docs: DataFrame) -> DataFrame:
     """``docs`` with counts, ``base_failed``, the distances from the nearest language, and ``kept``.
 
     Needs text and lang. A null text is empty, has no words and fails the base
-    rules. A null lang is fine: a document is compared with every reference.
+    rules. A null lang is fine: a document is compared with every language that
+    has stable means. In a language without them, ``word_distance`` is 0 and
+    ``class_distance`` is the smallest from its medians and from those languages.
     Repeated rows are judged alike; without any reference the base rules decide.
     Results replace columns of ``docs`` that have their names.
     """
     references = language_references(docs)
     results = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed"]
     own = docs.select(*(c for c in docs.columns if c not in {*results, "word_distance", "class_distance", "kept"}))
-    literal = lambda values: F.array(*map(F.lit, values))
-    distances = [
-        F.struct(_distance(F.col("_common"), literal(common)).alias("words"), _distance(F.col("_classes"), literal(classes)).alias("classes"))
-        for classes, common in references
-    ] or [F.struct(F.lit(0.0).alias("words"), F.lit(0.0).alias("classes"))]
+    stable = references.where(F.col("n") >= STABLE_DOCUMENTS).agg(F.collect_list(F.struct("_common", "_classes")).alias("_stable"))
+    rare = references.where(F.col("n") < STABLE_DOCUMENTS).select(F.col("lang").alias("_rare"), "_medians")
+    histograms = _histograms(text_counts(own)).crossJoin(F.broadcast(stable)).join(F.broadcast(rare), F.col("lang") == F.col("_rare"), "left")
+    apart = lambda words, classes: F.struct(words.alias("words"), classes.alias("classes"))
+    nearest = F.array_min(F.transform(
+        "_stable", lambda r: apart(_distance(F.col("_common"), r["_common"]), _distance(F.col("_classes"), r["_classes"]))
+    ))
+    any_classes = F.array_min(F.transform("_stable", lambda r: _distance(F.col("_classes"), r["_classes"])))
+    near_rare = F.when(F.col("_rare").isNotNull(), apart(F.lit(0.0), F.least(_distance(F.col("_classes"), F.col("_medians")), any_classes)))
     scatter = F.sqrt(F.greatest(F.col("n_words"), F.lit(1)))
     near = (F.col("_near.words") <= WORD_LIMIT + WORD_SLACK / scatter) & (F.col("_near.classes") <= CLASS_LIMIT + CLASS_SLACK / scatter)
-    judged = _histograms(text_counts(own)).withColumn("_near", F.array_min(F.array(*distances))).select(
+    judged = histograms.withColumn("_near", F.coalesce(near_rare, nearest, apart(F.lit(0.0), F.lit(0.0)))).select(
         *own.columns, *results,
         F.col("_near.words").alias("word_distance"), F.col("_near.classes").alias("class_distance"),
         (~F.col("base_failed") & near).alias("kept"),

@@ -52,6 +52,24 @@ def test_quality_counts(documents):
     assert quality_rules.judge(documents([])).count() == 0
 
 
+def _made_up_prose(rng, common, n=300):
+    """Made-up text: every other word is one of the language's common words."""
+    return " ".join(rng.choice(common) if i % 2 else "".join(rng.choices("abdegilmnorstu", k=6)) for i in range(n))
+
+
+def test_languages_with_a_small_share_keep_clean_documents(documents):
+    rng = random.Random(6)
+    large, small, rare = ["the", "of", "and", "to"], ["der", "die", "und", "nicht"], ["el", "los", "para", "con"]
+    rows = [(i, _made_up_prose(rng, large), "en") for i in range(6000)]
+    rows += [(10000 + i, _made_up_prose(rng, small), "de") for i in range(50)]
+    rows += [(20000 + i, _made_up_prose(rng, rare), "es") for i in range(5)]
+    # Made-up noise: numbers and signs, which no language's mean is near to.
+    noise = " ".join(f"{i}|#{i * 7}" for i in range(300))
+    rows += [(30000, noise, "de"), (30001, noise, "es"), (30002, noise, None)]
+    kept = {r["doc_id"] for r in quality_rules.judge(documents(rows)).where("kept").select("doc_id").collect()}
+    assert kept == {r[0] for r in rows if r[0] < 30000}
+
+
 def test_jensen_shannon_distance(spark):
     row = spark.range(1).select(
         quality_rules._distance(F.array(F.lit(1.0), F.lit(0.0)), F.array(F.lit(0.0), F.lit(1.0))),
