@@ -1,7 +1,9 @@
 """Main text of web pages, as the maximum-scoring run of words and tags.
 
 Every word scores above zero, by the element it stands in, and every tag scores
-below zero, by its name. The weights are log odds counted on pages that mark
+below zero, by its name. Asides within the content count for nothing, as they are
+left out of the text anyway; those around it keep other parts of the page away.
+Where a page does not mark its content, any aside may lie within it. The weights are log odds counted on pages that mark
 their content themselves with an ``article`` or ``main`` element. One scan over
 a page finds the contiguous run with the highest sum; its blocks are the text.
 """
@@ -135,8 +137,11 @@ def learn_weights(pages: DataFrame) -> dict[str, float]:
 def main_text(page: str, weights: dict[str, float]) -> str:
     """Text of the best-scoring run, one line for each block."""
     parsed = tokens(page)
+    marked = any(t.labelled for t in parsed)
     best, total, begin, span = 0.0, 0.0, 0, (0, 0)
     for i, t in enumerate(parsed):
+        if t.aside and (t.labelled or not marked):
+            continue
         if t.kind.startswith("word"):
             total += (-1.0 if t.aside else weights.get(t.kind, 1.0)) * t.words
         else:

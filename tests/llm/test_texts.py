@@ -26,6 +26,21 @@ def test_main_text_of_pages(spark):
     assert page_text.extract(pages.limit(0)).count() == 0
 
 
+def test_asides_within_an_article_cost_no_text(spark):
+    links = lambda n: "<ul>" + "".join(f'<li><a href="/{i}">Other story {i}</a></li>' for i in range(n)) + "</ul>"
+    # Made-up side content: an advert, a share box and a list of links.
+    asides = ['<div class="advert"><p>Buy <b>now</b></p></div>', f'<div class="share">{links(3)}</div>', f'<aside>{links(10)}</aside>']
+    rows = [(-1, "u", PAGE)]
+    for i, aside in enumerate(asides):
+        page = PAGE.replace("</h1>", f"</h1>{aside}").replace("<p>Second", f"{aside}<p>Second")
+        rows += [(i, "u", page), (i, "u", page.replace("article>", "div>"))]
+    rows.append((9, "u", PAGE.replace("<nav>", "<p>Site motto</p><nav>")))
+    # The weights come from pages without such side content.
+    weights = page_text.learn_weights(spark.createDataFrame(rows[:1] * 20, "page_id long, url string, html string"))
+    got = page_text.extract(spark.createDataFrame(rows, "page_id long, url string, html string"), weights).collect()
+    assert [r["text"] for r in got] == [TEXT] * len(rows)
+
+
 def _counts(text):
     """The base counts, by plain Python."""
     words = [w for w in "".join(" " if c in "\t\n\x0b\x0c\r" else c for c in text).split(" ") if w]
