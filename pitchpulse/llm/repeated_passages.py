@@ -124,10 +124,10 @@ def repeated_windows(docs: DataFrame, window: int = WINDOW) -> DataFrame:
                 )
 
     windows = unique_texts.mapInArrow(hash_windows, "_key long, _doc long, anchor long, hash long, start long, single boolean")
-    # A run without copies is the only one with its content, so its windows need their place just once.
-    own = F.struct("_key", "_doc", "start", "single")
-    met = windows.groupBy("anchor", "hash").agg(F.collect_list(F.when(F.col("single"), own)).alias("places"), F.count("*").alias("copies"))
-    partly = met.where(F.col("copies") > 1).select(F.explode("places").alias("p")).select("p._key", "p._doc", "p.start", F.lit(1).cast("long").alias("n"))
+    # Only runs without copies need their windows' places. These are joined to the counts,
+    # as a list of places would grow with the number of copies.
+    met = windows.groupBy("anchor", "hash").count().where(F.col("count") > 1).select("anchor", "hash")
+    partly = windows.where("single").join(met, ["anchor", "hash"], "left_semi").select("_key", "_doc", "start", F.lit(1).cast("long").alias("n"))
     found = copied.select("_key", "_doc", "start", "n").unionByName(partly)
     return found.groupBy("_key", "_doc").agg(F.collect_set(F.struct("start", "n")).alias("_r")).select(
         "_key", "_doc", F.col("_r.start").alias("_start"), F.col("_r.n").alias("_n")

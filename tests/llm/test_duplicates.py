@@ -80,6 +80,16 @@ def test_repeats_match_a_count_of_all_windows(documents):
     assert sorted((str(r[0]), *r[1:]) for r in repeated_passages.digests(documents(rows)).collect()) == want
 
 
+def test_no_list_grows_with_the_copies_of_a_passage(documents):
+    passage = " ".join(f"p{i}" for i in range(60))
+    own = lambda i, side: " ".join(f"{side}{i}-{k}" for k in range(50))
+    docs = documents([(i, f"{own(i, 'before')} {passage} {own(i, 'after')}") for i in range(300)])
+    assert {(r["n_words"], r["n_removed"]) for r in repeated_passages.digests(docs).collect()} == {(160, 60)}
+    plan = repeated_passages.repeated_windows(docs)._jdf.queryExecution().optimizedPlan().toString()
+    lists = re.findall(r"Aggregate \[([^]]*)\].*collect_(?:list|set)", plan)
+    assert lists and all("_key" in keys for keys in lists)
+
+
 def test_text_without_repeats(documents):
     passage = " ".join(f"p{i}" for i in range(35))
     docs = documents([(1, f"before\t{passage} after"), (2, passage), (3, None)])
