@@ -280,10 +280,12 @@ def compact(spark: SparkSession, current: DataFrame, path: str) -> DataFrame:
 
 
 def start_run_health_stream(steps: DataFrame, base: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
-    """Keep the ledger and run classifications current; alert each run once.
+    """Keep the ledger and run classifications current; keep one alert for each run.
 
-    Each batch appends its ledger rows, reclassifies the runs it touched from
-    the whole ledger, and appends alerts for touched runs never alerted before.
+    Each batch appends its ledger rows and reclassifies the runs it touched from
+    the whole ledger. A run without an alert gets one, and a run whose status got
+    worse has its alert replaced. Each alert is a partition of its own (``run``),
+    so a replayed batch finds it in place and other runs' alerts stay untouched.
     """
     ledger_path, alerts_path = f"{base}/ledger", f"{base}/alerts"
 
@@ -294,10 +296,12 @@ def start_run_health_stream(steps: DataFrame, base: str, checkpoint: str, availa
         ledger_schema = T.StructType([*batch.schema.fields, BATCH])
         ledger = _read(spark, ledger_path, ledger_schema).drop("batch")
         health = run_health(ledger.join(touched, "run_id", "left_semi"))
-        sent_schema = T.StructType([*health.schema.fields, BATCH])
-        sent = _read(spark, alerts_path, sent_schema).where(F.col("batch") != F.lit(batch_id)).select("run_id")
-        health = health.join(sent, "run_id", "left_anti")
-        _write_batch(health, alerts_path, batch_id)
+        sent_schema = T.StructType([*health.schema.fields, T.StructField("run", T.StringType())])
+        sent = _read(spark, alerts_path, sent_schema).select("run_id", F.col("status").alias("sent_status"))
+        severity = lambda status: F.array_position(F.lit(["OK", "WARNING", "FAILED"]), F.col(status))
+        same_or_worse = sent.join(health.select("run_id", "status"), "run_id").where(severity("sent_status") >= severity("status"))
+        due = health.join(same_or_worse, "run_id", "left_anti").withColumn("run", F.col("run_id"))
+        due.write.mode("overwrite").partitionBy("run").parquet(alerts_path)
 
     writer = steps.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
