@@ -10,7 +10,19 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pitchpulse.llm import byte_bpe, language_crf, near_duplicates, packing, page_text, permutation_index, quality_mil, quality_rules, repeated_passages
+from pitchpulse.llm import (
+    byte_bpe,
+    importance,
+    language_crf,
+    near_duplicates,
+    packing,
+    page_text,
+    permutation_index,
+    quality_mil,
+    quality_rules,
+    repeated_passages,
+    secret_scan,
+)
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -75,3 +87,13 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
 def passages_removed(spark: SparkSession, folder: str) -> DataFrame:
     """Words removed from each document because a window of 35 words repeats elsewhere."""
     return repeated_passages.digests(_table(spark, folder, "documents"))
+
+
+def secrets_found(spark: SparkSession, folder: str) -> DataFrame:
+    """Secrets in each document: counts of known kinds, and the place of each secret and random string."""
+    return secret_scan.digests(_table(spark, folder, "documents"), _tokenizer("byte_bpe_multi_50k.tiktoken"))
+
+
+def benchmark_like_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Importance of each document for the distribution of the benchmark texts, and the rank of those drawn."""
+    return importance.draw(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))

@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
-from pitchpulse.llm.text_hash import WordBlock, mix, powers, run_hashes, running_sum, word_blocks
+from pitchpulse.llm.text_hash import WordBlock, block_texts, mix, powers, run_hashes, running_sum, texts_without, word_blocks
 from pitchpulse.session import checkpoint_ready
 
 WINDOW = 35
@@ -144,25 +144,6 @@ def _covered(block: WordBlock, starts: pa.ListArray, counts: pa.ListArray, windo
     return np.cumsum(change)[:-1] > 0
 
 
-def _texts(block: WordBlock) -> list[bytes]:
-    data = block.data.tobytes()
-    return [data[a:b] for a, b in zip(block.offsets.tolist(), block.offsets[1:].tolist())]
-
-
-def _cut(block: WordBlock, gone: np.ndarray) -> list[str]:
-    """Each text without the words that are gone and the white space after them."""
-    out = []
-    for text, base, a, b in zip(_texts(block), block.offsets.tolist(), block.bounds, block.bounds[1:]):
-        edges = np.flatnonzero(np.diff(np.concatenate([[False], gone[a:b], [False]]))).reshape(-1, 2)
-        starts = np.append(block.starts[a:b] - base, len(text))
-        at, kept = 0, []
-        for first, last in edges.tolist():
-            kept.append(text[at : starts[first]])
-            at = starts[last]
-        out.append(b"".join([*kept, text[at:]]).decode())
-    return out
-
-
 def _with_repeats(docs: DataFrame, window: int) -> DataFrame:
     """``docs`` with the runs of repeated windows of each row; every row stays."""
     repeats = repeated_windows(docs, window)
@@ -185,7 +166,7 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW) -> DataFrame:
             for block in word_blocks(batch.column(text_at)):
                 lists = [batch.column(len(names) + i).slice(block.first, block.last - block.first) for i in (0, 1)]
                 gone = _covered(block, *lists, window)
-                texts += _cut(block, gone)
+                texts += texts_without(block, gone)
             valid = batch.column(text_at).is_valid().to_pylist()
             columns = list(batch.columns[: len(names)])
             columns[text_at] = pa.array([t if ok else None for t, ok in zip(texts, valid)], pa.string())
@@ -206,7 +187,7 @@ def digests(docs: DataFrame, window: int = WINDOW) -> DataFrame:
                 sums = np.concatenate([[0], np.cumsum(kept)])[block.bounds]
                 n.append(np.diff(block.bounds))
                 removed.append(n[-1] - np.diff(sums))
-                for text, a, b in zip(_texts(block), block.bounds, block.bounds[1:]):
+                for text, a, b in zip(block_texts(block), block.bounds, block.bounds[1:]):
                     sha.append(hashlib.sha256(b" ".join(compress(text.split(), kept[a:b].tolist()))).hexdigest())
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array(np.concatenate(n)), pa.array(np.concatenate(removed)), pa.array(sha, pa.string())],

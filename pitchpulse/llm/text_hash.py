@@ -114,3 +114,23 @@ def run_hashes(words: np.ndarray, k: int) -> np.ndarray:
 def row_of_word(bounds: np.ndarray) -> np.ndarray:
     """For each word of a block, its text's row within the block."""
     return np.repeat(np.arange(len(bounds) - 1), np.diff(bounds))
+
+
+def block_texts(block: WordBlock) -> list[bytes]:
+    """The texts of a block in UTF-8."""
+    data = block.data.tobytes()
+    return [data[a:b] for a, b in zip(block.offsets.tolist(), block.offsets[1:].tolist())]
+
+
+def texts_without(block: WordBlock, gone: np.ndarray) -> list[str]:
+    """Each text without the words that are ``gone`` and the white space after them."""
+    out = []
+    for text, base, a, b in zip(block_texts(block), block.offsets.tolist(), block.bounds, block.bounds[1:]):
+        edges = np.flatnonzero(np.diff(np.concatenate([[False], gone[a:b], [False]]))).reshape(-1, 2)
+        starts = np.append(block.starts[a:b] - base, len(text))
+        at, kept = 0, []
+        for first, last in edges.tolist():
+            kept.append(text[at : starts[first]])
+            at = starts[last]
+        out.append(b"".join([*kept, text[at:]]).decode())
+    return out
