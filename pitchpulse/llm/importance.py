@@ -14,10 +14,10 @@ hashing would, so the head decides the speed and never the result.
 from __future__ import annotations
 
 import math
-from collections import Counter
+from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import repeat
+from itertools import chain, repeat
 from zlib import crc32
 
 import numpy as np
@@ -32,7 +32,7 @@ from pitchpulse.session import checkpoint_ready
 _WORD_BYTES = bytes(b if b > 0x7F or chr(b).isalnum() else 0x20 for b in range(256)).lower()
 BUCKETS = 10_000
 #: Words and pairs of the head, which bound what is broadcast; a longer word stays in the tail.
-HEAD_WORDS, HEAD_PAIRS, HEAD_WORD_BYTES = 1 << 14, 1 << 16, 64
+HEAD_WORDS, HEAD_PAIRS, HEAD_WORD_BYTES = 1 << 15, 1 << 17, 64
 CHUNK_BYTES = 1 << 20
 _TAIL = -1
 
@@ -59,46 +59,63 @@ def _chunks(texts: pa.Array) -> Iterator[list[list[bytes]]]:
     yield chunk
 
 
-def _shrink(counts: Counter, keep: int) -> None:
-    """Subtract the count of rank ``keep`` from all counts and drop what falls to zero.
+class Summary:
+    """Counts of the most frequent keys in bounded memory.
 
-    All features with more than 1 in ``keep`` of a task's features thus survive.
+    Beyond ``keep`` keys the count of the next one is taken from all, so every key
+    with more than 1 in ``keep`` of all occurrences survives.
     """
-    if len(counts) > keep:
-        least = np.partition(np.fromiter(counts.values(), np.int64, len(counts)), len(counts) - keep - 1)[len(counts) - keep - 1]
-        for feature in [f for f, n in counts.items() if n <= least]:
-            del counts[feature]
-        for feature in counts:
-            counts[feature] -= int(least)
+
+    def __init__(self, keep: int):
+        self.keep, self.keys, self.counts = keep, [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
+
+    def add(self, keys: np.ndarray) -> None:
+        found, counts = np.unique(keys, return_counts=True)
+        self.keys.append(found)
+        self.counts.append(counts)
+        if sum(map(len, self.keys)) > 8 * self.keep:
+            self.result()
+
+    def result(self) -> tuple[np.ndarray, np.ndarray]:
+        keys, place = np.unique(np.concatenate(self.keys), return_inverse=True)
+        counts = np.bincount(place, weights=np.concatenate(self.counts), minlength=len(keys)).astype(np.int64)
+        if len(keys) > self.keep:
+            counts -= np.partition(counts, len(keys) - self.keep - 1)[len(keys) - self.keep - 1]
+        self.keys, self.counts = [keys[counts > 0]], [counts[counts > 0]]
+        return self.keys[0], self.counts[0]
 
 
 def find_head(docs: DataFrame, words: int = HEAD_WORDS, pairs: int = HEAD_PAIRS) -> Head:
-    """The most frequent words of ``text``, and their most frequent pairs."""
+    """Words of ``text`` that are more than 1 in ``words`` of all, and pairs of them that are more than 1 in ``pairs``."""
 
     def run(batches):
-        single, double = Counter(), Counter()
+        number: defaultdict[bytes, int] = defaultdict()
+        number.default_factory = number.__len__  # a new word gets the next number
+        single, double = Summary(words), Summary(pairs)
         for batch in batches:
             for chunk in _chunks(batch.column(0)):
-                for text in chunk:
-                    single.update(text)
-                    double.update(zip(text, text[1:]))
-                for counts, keep in ((single, words), (double, pairs)):
-                    if len(counts) > 8 * keep:
-                        _shrink(counts, keep)
-        for counts, keep in ((single, words), (double, pairs)):
-            _shrink(counts, keep)
-        rows = [(w, None, n) for w, n in single.items() if len(w) <= HEAD_WORD_BYTES]
-        rows += [(a, b, n) for (a, b), n in double.items() if len(a) <= HEAD_WORD_BYTES and len(b) <= HEAD_WORD_BYTES]
+                ids = np.fromiter(map(number.__getitem__, chain.from_iterable(chunk)), np.int64)
+                ends = np.cumsum([len(t) for t in chunk])
+                within = np.ones(len(ids), bool)
+                within[ends[ends > 0] - 1] = False
+                single.add(ids)
+                double.add((ids[:-1] << 32 | ids[1:])[within[:-1]])
+        seen = list(number)
+        rows = [(seen[i], None, n) for i, n in zip(*map(np.ndarray.tolist, single.result()))]
+        rows += [(seen[i >> 32], seen[i & 0xFFFFFFFF], n) for i, n in zip(*map(np.ndarray.tolist, double.result()))]
         columns = list(zip(*rows)) or [[]] * 3
         yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, (pa.binary(), pa.binary(), pa.int64()))], ["a", "b", "n"])
 
+    short = (F.length("a") <= HEAD_WORD_BYTES) & (F.coalesce(F.length("b"), F.lit(0)) <= HEAD_WORD_BYTES)
     counted = docs.select("text").mapInArrow(run, "a binary, b binary, n long").groupBy("a", "b").agg(F.sum("n").alias("n")).checkpoint()
-    top = lambda rows, k: rows.orderBy(F.desc("n"), "a", "b").limit(k).collect()
-    singles = [bytes(r["a"]) for r in top(counted.where(F.col("b").isNull()), words)]
+    all_words, all_pairs = counted.agg(F.sum(F.when(F.col("b").isNull(), F.col("n"))), F.sum(F.when(F.col("b").isNotNull(), F.col("n")))).first()
+    # At most as many can each hold such a share, so the size of the head has a bound.
+    least = F.when(F.col("b").isNull(), F.lit((all_words or 0) / words)).otherwise(F.lit((all_pairs or 0) / pairs))
+    head = counted.where((F.col("n") > least) & short).select("a", "b").collect()
+    singles = sorted(bytes(r["a"]) for r in head if r["b"] is None)
     place = {w: i for i, w in enumerate(singles)}
     doubles = {}
-    for r in top(counted.where(F.col("b").isNotNull()), pairs):
-        a, b = bytes(r["a"]), bytes(r["b"])
+    for a, b in ((bytes(r["a"]), bytes(r["b"])) for r in head if r["b"] is not None):
         if a in place and b in place:
             doubles[place[a] * len(place) + place[b]] = crc32(a + b" " + b)
     keys = np.array(sorted(doubles), np.int64)

@@ -5,6 +5,7 @@ import re
 from collections import Counter
 from zlib import crc32
 
+import numpy as np
 from pyspark.sql import functions as F
 
 from pitchpulse.llm import importance
@@ -79,3 +80,14 @@ def test_no_documents(documents, spark):
     same = documents([(1, "a b c " * 10)] * 4 + [(None, None)])
     got = importance.draw(same, target.limit(0)).collect()
     assert sorted(r["rank"] or 0 for r in got) == [0, 0, 0, 0, 1]
+
+
+def test_summary_keeps_every_frequent_key():
+    rng = random.Random(2)
+    keys = [rng.choice([1, 2, 3]) if rng.random() < 0.3 else rng.randrange(10, 10**6) for _ in range(20000)]
+    summary = importance.Summary(20)
+    for at in range(0, len(keys), 100):
+        summary.add(np.array(keys[at : at + 100]))
+    found, counts = summary.result()
+    assert {1, 2, 3} <= set(found.tolist()) and len(found) <= 20
+    assert all(n <= keys.count(k) for k, n in zip(found.tolist(), counts.tolist()))
