@@ -46,7 +46,7 @@ def _labels(tables: Tables) -> DataFrame:
     )
 
 
-def _tweets(tables: Tables) -> DataFrame:
+def tweet_rows(tables: Tables) -> DataFrame:
     return tables.tweets.select(
         F.col("id").alias("tweet_id"),
         "tweet_date",
@@ -77,7 +77,7 @@ def join_facts(tweets: DataFrame, tables: Tables, entity_ids: DataFrame | None =
 
 def mention_facts(tables: Tables) -> DataFrame:
     """All facts with the UTC posting day, no entity filter and no window."""
-    facts = join_facts(_tweets(tables), tables)
+    facts = join_facts(tweet_rows(tables), tables)
     return facts.select(
         *FACT_COLUMNS[:-1], F.to_date(F.col("tweet_date")).alias("tweet_day")
     )
@@ -104,7 +104,7 @@ def tweets_in_range(tables: Tables, windows: list[ReportWindow]) -> DataFrame:
         raise ValueError("at least one window is required")
     lo = min(w.start for w in windows)
     hi = max(w.end for w in windows)
-    return _tweets(tables).where(
+    return tweet_rows(tables).where(
         (F.col("tweet_date") >= F.lit(lo).cast("timestamp")) & (F.col("tweet_date") < F.lit(hi).cast("timestamp"))
     )
 

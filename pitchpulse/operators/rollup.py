@@ -171,9 +171,14 @@ def entity_window_totals(
 
     All entities with facts, or only those in ``entity_ids`` when given.
     """
-    per_label = label_window_facts(tables, windows, entity_ids)
+    return totals_by(label_window_facts(tables, windows, entity_ids), "wid", "entity_id")
+
+
+def totals_by(per_label: DataFrame, *keys: str, extra: tuple[F.Column, ...] = ()) -> DataFrame:
+    """Totals and half-window counts of label rows by ``keys``, with ``extra`` aggregates."""
     s = F.col("sentiment")
-    return per_label.groupBy("wid", "entity_id").agg(
+    return per_label.groupBy(*keys).agg(
+        *extra,
         F.count(F.lit(1)).alias("total_mentions"),
         *[F.count_if(s == F.lit(c)).alias(f"{c}_mentions") for c in CLASSES],
         F.sum("conf_sum").alias("conf_sum"),
@@ -200,32 +205,26 @@ def segment_rollup(tables: Tables, segments: DataFrame, windows: list[ReportWind
     """
     totals = entity_window_totals(tables, windows)
     members = segment_membership(tables.entities, segments)
-    win = _indexed_windows(tables, windows)
-    joined = totals.join(members, "entity_id", "inner").join(win, "wid", "inner")
+    return rollup_rows(totals.join(members, "entity_id", "inner"), tables, windows)
+
+
+def rollup_rows(totals: DataFrame, tables: Tables, windows: list[ReportWindow], *extra: str) -> DataFrame:
+    """Rollup rows from totals that carry their entity's attributes; ``extra`` columns come first."""
     avg_conf = F.when(
         F.col("conf_n") > 0,
         F.col("conf_sum").cast("double") / F.lit(float(CONF_SCALE)) / F.col("conf_n").cast("double"),
     )
-    return joined.select(
+    return totals.join(_indexed_windows(tables, windows), "wid", "inner").select(
+        *extra,
         "as_of",
         "window",
         "window_start_utc",
         "window_mid_utc",
         "window_end_utc",
         "league",
-        "team_name",
-        "entity_id",
-        "entity_name",
-        "entity_type",
-        "total_mentions",
-        "positive_mentions",
-        "negative_mentions",
-        "neutral_mentions",
+        *ROLLUP_COLUMNS[:8],
         avg_conf.alias("avg_confidence"),
-        "total_retweets",
-        "total_likes",
-        "total_replies",
-        "tweet_count",
+        *ROLLUP_COLUMNS[9:],
         *PERIOD_COLUMNS,
     )
 

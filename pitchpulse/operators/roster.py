@@ -21,16 +21,18 @@ from pyspark.sql import functions as F
 
 from pitchpulse.functions.keys import match_key
 
+#: What tells rosters apart: a league has one, unless they are also keyed by delivery.
+BY_LEAGUE = ("league",)
 ROSTER_COLUMNS = ["row_order", "team_name", "player_name", "team_key", "player_key"]
 
 
-def clean_roster(lineups: DataFrame) -> DataFrame:
+def clean_roster(lineups: DataFrame, by: tuple[str, ...] = BY_LEAGUE) -> DataFrame:
     """Roster rows with both names present, plus their match keys (all leagues).
 
-    Columns: league, row_order, team_name, player_name, team_key, player_key.
+    Columns: those of ``by``, row_order, team_name, player_name, team_key, player_key.
     """
     return lineups.where(F.col("team_name").isNotNull() & F.col("player_name").isNotNull()).select(
-        "league",
+        *by,
         "row_order",
         "team_name",
         "player_name",
@@ -44,34 +46,34 @@ def roster_load(lineups: DataFrame, league: str) -> DataFrame:
     return clean_roster(lineups.where(F.col("league") == F.lit(league))).select(*ROSTER_COLUMNS)
 
 
-def player_lookup(roster: DataFrame) -> DataFrame:
+def player_lookup(roster: DataFrame, by: tuple[str, ...] = BY_LEAGUE) -> DataFrame:
     """(league, player_key) -> team_name of the player's latest listing."""
-    return roster.groupBy("league", "player_key").agg(
+    return roster.groupBy(*by, "player_key").agg(
         F.max_by("team_name", "row_order").alias("_roster_team")
     )
 
 
-def rostered_teams(roster: DataFrame) -> DataFrame:
+def rostered_teams(roster: DataFrame, by: tuple[str, ...] = BY_LEAGUE) -> DataFrame:
     """(league, team_key) of every roster row, including listings that lose the lookup."""
-    return roster.groupBy("league", "team_key").agg(F.lit(True).alias("_team_hit"))
+    return roster.groupBy(*by, "team_key").agg(F.lit(True).alias("_team_hit"))
 
 
-def roster_flags(df: DataFrame, roster: DataFrame, typed: bool = True) -> DataFrame:
+def roster_flags(df: DataFrame, roster: DataFrame, typed: bool = True, by: tuple[str, ...] = BY_LEAGUE) -> DataFrame:
     """Apply the team override and add ``_keep`` (and ``_is_team``) without filtering.
 
-    ``df`` needs league, team_name and entity_name (and entity_type when
-    ``typed``); ``roster`` is :func:`clean_roster` output for the same leagues.
+    ``df`` needs the columns of ``by``, team_name and entity_name (and entity_type
+    when ``typed``); ``roster`` is :func:`clean_roster` output for the same rosters.
     """
-    players = player_lookup(roster).select(
-        "league", F.col("player_key").alias("_entity_key"), "_roster_team", F.lit(True).alias("_player_hit")
+    players = player_lookup(roster, by).select(
+        *by, F.col("player_key").alias("_entity_key"), "_roster_team", F.lit(True).alias("_player_hit")
     )
-    teams = rostered_teams(roster).select("league", F.col("team_key").alias("_team_key"), "_team_hit")
+    teams = rostered_teams(roster, by).select(*by, F.col("team_key").alias("_team_key"), "_team_hit")
     cols = df.columns
-    x = df.withColumn("_entity_key", match_key("entity_name")).join(players, ["league", "_entity_key"], "left")
+    x = df.withColumn("_entity_key", match_key("entity_name")).join(players, [*by, "_entity_key"], "left")
     x = x.withColumn(
         "team_name", F.when(F.col("_player_hit"), F.col("_roster_team")).otherwise(F.col("team_name"))
     )
-    x = x.withColumn("_team_key", match_key("team_name")).join(teams, ["league", "_team_key"], "left")
+    x = x.withColumn("_team_key", match_key("team_name")).join(teams, [*by, "_team_key"], "left")
     player_hit = F.coalesce(F.col("_player_hit"), F.lit(False))
     team_hit = F.coalesce(F.col("_team_hit"), F.lit(False))
     if typed:

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pitchpulse.functions.rounding import py_round
-from pitchpulse.operators.facts import _tweets, join_facts
+from pitchpulse.operators.facts import join_facts, tweet_rows
 from pitchpulse.operators.segments import segment_membership
 from pitchpulse.sources.tables import Tables
 
@@ -20,7 +20,7 @@ CLASSES = ("positive", "negative", "neutral")
 
 def label_bucket_facts(tables: Tables, bucket: Column) -> DataFrame:
     """One row per (bucket, label) over all facts with a tweet_date; ``eng`` sums snapshots."""
-    tweets = _tweets(tables).where(F.col("tweet_date").isNotNull()).withColumn("bucket", bucket)
+    tweets = tweet_rows(tables).where(F.col("tweet_date").isNotNull()).withColumn("bucket", bucket)
     facts = join_facts(tweets, tables)
     eng = (
         F.coalesce(F.col("retweet_count"), F.lit(0))

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pitchpulse.functions.windows import ReportWindow, as_utc
+from pitchpulse.operators.metrics import add_hype_score, add_interest_metrics
 from pitchpulse.operators.rollup import entity_window_totals
 from pitchpulse.sources.tables import Tables
 
@@ -31,13 +32,17 @@ def _ts(t: datetime) -> Column:
 
 def watched_entities(tables: Tables, list_name: str) -> DataFrame:
     """Watchlist rows of one list joined to their entities (repeats kept)."""
-    wl = tables.watchlist.where(F.col("list_name") == F.lit(list_name)).select("entity_id")
+    return described(tables, tables.watchlist.where(F.col("list_name") == F.lit(list_name)))
+
+
+def described(tables: Tables, ids: DataFrame) -> DataFrame:
+    """Descriptive columns of the entity of each ``entity_id``; repeats are kept, unknown ids drop out."""
     ents = tables.entities.select(
         F.col("id").alias("entity_id"),
         F.col("name").alias("entity_name"),
         "entity_type", "entity_sport", "geo_country", "geo_state", "geo_city", "tag",
     )
-    return wl.join(ents, "entity_id", "inner")
+    return ids.select("entity_id").join(ents, "entity_id", "inner")
 
 
 def order_snapshot(df: DataFrame) -> DataFrame:
@@ -97,6 +102,22 @@ def live_watchlist_metrics(tables: Tables, as_of: datetime, list_name: str = "li
     return order_snapshot(snap)
 
 
+def match_briefing(tables: Tables, ids: DataFrame, as_of: datetime) -> DataFrame:
+    """Pre-match snapshot of the entities in ``ids``, with mentions, interest and hype of the 24 hours before ``as_of``.
+
+    One row per row of ``ids`` (column entity_id), so an id listed twice gives two. An
+    entity without mentions has the scores that the formulas give for zero counts.
+    """
+    end = as_utc(as_of)
+    window = ReportWindow(end, "briefing", end - timedelta(hours=24), end)
+    known = described(tables, ids)
+    distinct = known.select("entity_id").distinct()
+    totals = distinct.join(entity_window_totals(tables, [window], distinct), "entity_id", "left")
+    scores = add_hype_score(add_interest_metrics(totals)).select("entity_id", "total_mentions", "interest_rate", "hype_score")
+    out = known.join(scores, "entity_id").withColumn("demo_generated_at", _ts(as_of))
+    return order_snapshot(out.select(*PREGAME_COLUMNS[:-1], "total_mentions", "interest_rate", "hype_score", PREGAME_COLUMNS[-1]))
+
+
 HOURLY_COLUMNS = [
     "job", "tick", "entity_id", "entity_name", "entity_type", "entity_sport", "geo_country", "geo_state",
     "geo_city", "tag", "mentions_count", "posts_count", "engagement_total", "avg_sentiment", "demo_generated_at",

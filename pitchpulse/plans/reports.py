@@ -24,6 +24,7 @@ from pitchpulse.functions.windows import (
 from pitchpulse.operators.metrics import INTEREST_COLUMNS, add_hype_score, add_interest_metrics
 from pitchpulse.operators.rollup import ROLLUP_COLUMNS, segment_rollup
 from pitchpulse.operators.roster import clean_roster, roster_flags
+from pitchpulse.operators.roster_history import BY_DELIVERY, delivered_rosters, with_roster_in_force
 from pitchpulse.sources.tables import Tables
 
 REPORT_COLUMNS = [*ROLLUP_COLUMNS, *INTEREST_COLUMNS, "hype_score", "league", "window_start_utc", "window_end_utc"]
@@ -90,6 +91,21 @@ def backfill_reports(
     return rows.select("as_of", "report", *REPORT_COLUMNS)
 
 
+def dated_roster_reports(
+    tables: Tables, as_of_values: list[datetime], cutoff_hour: int = DEFAULT_CUTOFF_HOUR
+) -> DataFrame:
+    """The daily reports of many run instants, each with the roster in force at the time.
+
+    That is the league's latest delivery at or before as_of, so a later delivery
+    never changes an earlier report. Before a league's first delivery its reports
+    have no rows.
+    """
+    windows = [w for a in sorted({as_utc(a) for a in as_of_values}) for w in report_windows(a, cutoff_hour)]
+    scored = with_roster_in_force(scored_rollup(tables, windows), tables.roster_deliveries)
+    rows = roster_flags(scored, delivered_rosters(tables.roster_deliveries), by=BY_DELIVERY).where("_keep")
+    return rows.withColumn("report", report_name(F.col("league"), F.col("window"))).select("as_of", "report", *REPORT_COLUMNS)
+
+
 def as_known_at(tables: Tables, as_of: datetime) -> Tables:
     """The fact sources restricted to what had arrived by ``as_of``.
 

@@ -11,8 +11,9 @@ from pyspark.sql import types as T
 from pitchpulse.functions.windows import as_utc
 from pitchpulse.operators.audits import latest_tweets, valid_rows, validation_failures
 from pitchpulse.operators.facts import mention_facts
-from pitchpulse.operators.watchlist import hourly_snapshots
-from pitchpulse.sources.stored import read_stored
+from pitchpulse.operators.watchlist import HOURLY_COLUMNS, hourly_snapshots
+from pitchpulse.plans.daily_run import save_trace
+from pitchpulse.sources.stored import EXACT_CSV, read_stored
 from pitchpulse.sources.tables import REPORT_SOURCES, Tables, conform
 
 
@@ -76,6 +77,12 @@ def merge_tweet_snapshots(spark: SparkSession, current: DataFrame | None, new: D
     return spark.read.parquet(out_path)
 
 
+SNAPSHOT_SCHEMA = (
+    "tick timestamp, entity_id bigint, entity_name string, entity_type string, entity_sport string, geo_country string, "
+    "geo_state string, geo_city string, tag string, mentions_count int, posts_count int, engagement_total bigint, "
+    "avg_sentiment double, demo_generated_at timestamp, job string, tick_key string"
+)
+
 RUN_LOG_SCHEMA = T.StructType(
     [
         T.StructField("job", T.StringType()),
@@ -95,9 +102,10 @@ def run_hourly_snapshots(tables: Tables, ticks: list[datetime], out_dir: str) ->
     snaps = hourly_snapshots(tables, ticks).withColumn("tick_key", F.date_format("tick", "yyyyMMdd'T'HHmm'Z'"))
     status = "ok"
     try:
-        snaps.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("job", "tick_key").option("header", True).csv(f"{out}/snapshots")
-    except Exception:  # logged per job and tick below
+        snaps.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("job", "tick_key").options(**EXACT_CSV).csv(f"{out}/snapshots")
+    except Exception as exc:  # logged per job and tick below
         status = "failed"
+        save_trace(spark, exc, f"{out}/errors/snapshots_{as_utc(min(ticks)):%Y%m%dT%H%MZ}")
     counts = {}
     if status == "ok":
         # (job, tick) counts: at most 2 * len(ticks) rows.
@@ -111,3 +119,8 @@ def run_hourly_snapshots(tables: Tables, ticks: list[datetime], out_dir: str) ->
                         f"{out}/snapshots/job={job}/tick_key={key}", now))
     spark.createDataFrame(log, RUN_LOG_SCHEMA).write.mode("append").parquet(f"{out}/run_log")
     return spark.read.parquet(f"{out}/run_log")
+
+
+def read_hourly_snapshots(spark: SparkSession, out_dir: str) -> DataFrame:
+    """All snapshots that :func:`run_hourly_snapshots` wrote below ``out_dir``."""
+    return spark.read.schema(SNAPSHOT_SCHEMA).options(**EXACT_CSV).csv(f"{out_dir.rstrip('/')}/snapshots").select(*HOURLY_COLUMNS)

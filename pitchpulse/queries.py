@@ -10,6 +10,7 @@ explicitly.
 from __future__ import annotations
 
 from datetime import datetime, timedelta, timezone
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,6 +21,7 @@ from pitchpulse.operators.rollup import ROLLUP_COLUMNS, entity_rollup as _entity
 from pitchpulse.operators.rollup import period_comparison as _period_comparison
 from pitchpulse.operators.segments import segments_from_patterns
 from pitchpulse.plans import reports as rp
+from pitchpulse.session import checkpoint_ready
 from pitchpulse.sources.tables import Tables, load_tables
 
 # Run instant used when none is given: a Thursday noon, so the cumulative
@@ -34,6 +36,11 @@ def _tables(spark: SparkSession, base: str) -> Tables:
     return load_tables(spark, base)
 
 
+def _new_folder(spark: SparkSession, job: str) -> str:
+    """A folder of its own on shared storage for what one run of a job writes."""
+    return f"{checkpoint_ready(spark)}/{job}-{uuid4().hex}"
+
+
 def _league_segments(t: Tables, league: str) -> DataFrame:
     return t.leagues.where(F.col("league") == F.lit(league))
 
@@ -48,8 +55,10 @@ def league_report(spark: SparkSession, base: str, league: str = DEFAULT_LEAGUE,
 
 
 def daily_league_reports(spark: SparkSession, base: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
-    """All leagues x both windows of one run, with the report name."""
-    return rp.daily_league_reports(_tables(spark, base), as_of)
+    """The reports that a daily run writes: all leagues and both windows, with the report name."""
+    from pitchpulse.plans.daily_run import run_daily
+
+    return run_daily(spark, _tables(spark, base), _new_folder(spark, "daily"), as_of).reports.select("report", *rp.REPORT_COLUMNS)
 
 
 def backfill_days(t: Tables) -> list[datetime]:
@@ -64,10 +73,12 @@ def backfill_days(t: Tables) -> list[datetime]:
 
 
 def report_backfill(spark: SparkSession, base: str, as_of_values: list[datetime] | None = None) -> DataFrame:
-    """The daily reports of every day of the data (or of the given run instants)."""
+    """The daily reports that a backfill writes for every day of the data (or the given run instants)."""
+    from pitchpulse.plans.backfill import run_backfill
+
     t = _tables(spark, base)
     values = backfill_days(t) if as_of_values is None else as_of_values
-    return rp.backfill_reports(t, values)
+    return run_backfill(spark, t, values, _new_folder(spark, "backfill"), batch_size=max(len(values), 1))
 
 
 def report_as_known_at(spark: SparkSession, base: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
@@ -202,11 +213,13 @@ def day_ticks(day_start: datetime) -> list[datetime]:
 
 
 def hourly_watchlist_snapshots(spark: SparkSession, base: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
-    """Pregame and live_post snapshots for every hour of the run's day."""
-    from pitchpulse.operators.watchlist import hourly_snapshots
+    """The pregame and live_post snapshots that the hourly runner writes for the run's day."""
+    from pitchpulse.plans.writers import read_hourly_snapshots, run_hourly_snapshots
 
     day = as_of.astimezone(timezone.utc).replace(hour=0, minute=0, second=0, microsecond=0)
-    return hourly_snapshots(_tables(spark, base), day_ticks(day))
+    out = _new_folder(spark, "snapshots")
+    run_hourly_snapshots(_tables(spark, base), day_ticks(day), out)
+    return read_hourly_snapshots(spark, out)
 
 
 # ---------------------------------------------------------------- run health and audits
@@ -251,17 +264,20 @@ def zero_activity_rows(spark: SparkSession, base: str, as_of: datetime = DEFAULT
 
 
 def source_load_validated(spark: SparkSession, base: str) -> DataFrame:
-    """Failing source rows with their reasons (the quarantine)."""
-    from pitchpulse.operators.audits import validation_failures
+    """Source rows that a validated load sets aside, with their reasons."""
+    from pitchpulse.plans.writers import write_validated_sources
 
-    return validation_failures(_tables(spark, base))
+    return write_validated_sources(_tables(spark, base), _new_folder(spark, "validated")).select("table", "id", "reason")
 
 
 def mention_facts(spark: SparkSession, base: str) -> DataFrame:
-    """The joined fact table, one row per label and tweet snapshot."""
-    from pitchpulse.operators.facts import mention_facts as _facts
+    """The stored fact table, one row per label and tweet snapshot."""
+    from pitchpulse.operators.facts import FACT_COLUMNS
+    from pitchpulse.plans.writers import write_mention_facts
 
-    return _facts(_tables(spark, base))
+    out = _new_folder(spark, "facts")
+    write_mention_facts(_tables(spark, base), out)
+    return spark.read.parquet(out).select(*FACT_COLUMNS)
 
 
 def dangling_reference_audit(spark: SparkSession, base: str) -> DataFrame:
@@ -279,10 +295,10 @@ def link_duplicate_pairs(spark: SparkSession, base: str) -> DataFrame:
 
 
 def tweet_latest_snapshot(spark: SparkSession, base: str) -> DataFrame:
-    """The latest crawl of every tweet (current-state tweet table)."""
-    from pitchpulse.operators.audits import latest_tweets
+    """The latest crawl of every tweet, as merged into the stored current-state table."""
+    from pitchpulse.plans.writers import merge_tweet_snapshots
 
-    return latest_tweets(_tables(spark, base).tweets)
+    return merge_tweet_snapshots(spark, None, _tables(spark, base).tweets, _new_folder(spark, "tweets"))
 
 
 def latest_sentiment_per_link(spark: SparkSession, base: str) -> DataFrame:
@@ -518,3 +534,76 @@ def entity_sentiment_shift(spark: SparkSession, base: str) -> DataFrame:
     from pitchpulse.operators.series import sentiment_shift
 
     return sentiment_shift(_tables(spark, base))
+
+
+# ---------------------------------------------------------------- rosters over time, deliveries and erasure
+
+
+def roster_history(spark: SparkSession, base: str) -> DataFrame:
+    """Dated periods of who played for which team, from successive roster files."""
+    from pitchpulse.operators.roster_history import roster_history as _history
+
+    return _history(_tables(spark, base).roster_deliveries)
+
+
+def dated_roster_reports(spark: SparkSession, base: str, as_of_values: list[datetime] | None = None) -> DataFrame:
+    """The daily reports of every day of the data, each with the roster in force on that day."""
+    t = _tables(spark, base)
+    return rp.dated_roster_reports(t, backfill_days(t) if as_of_values is None else as_of_values)
+
+
+def merged_entity_reports(spark: SparkSession, base: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+    """The daily reports with one row per person or team, whatever number of ids it has."""
+    from pitchpulse.plans.merged_reports import merged_entity_reports as _merged
+
+    return _merged(_tables(spark, base), as_of)
+
+
+def author_erasure(spark: SparkSession, base: str, authors: int = 10) -> DataFrame:
+    """Rows removed with the most active authors; the remaining tables and facts are written to a new folder."""
+    from pitchpulse.operators.facts import mention_facts as _facts
+    from pitchpulse.plans.erasure import erase_authors, most_active_authors
+
+    t = _tables(spark, base)
+    return erase_authors(t, most_active_authors(t, authors), _new_folder(spark, "erasure"), _facts(t))
+
+
+def report_windows(spark: SparkSession, base: str) -> DataFrame:
+    """Both reporting windows of every run in the ledger."""
+    from pitchpulse.functions.windows import windows_of
+
+    return windows_of(_tables(spark, base).run_steps.select(F.col("run_ts").alias("as_of"))).select(
+        "as_of", "window", "window_start_utc", "midpoint_utc", "window_end_utc"
+    )
+
+
+def report_delivery_gaps(spark: SparkSession, base: str) -> DataFrame:
+    """Delivery status of every due report; the cutoffs to run again are stored for the backfill."""
+    from pitchpulse.plans.delivery import report_delivery_gaps as _gaps, write_redo_list
+
+    t = _tables(spark, base)
+    gaps = _gaps(t.run_steps, t.leagues)
+    write_redo_list(gaps, f"{_new_folder(spark, 'redo')}/instants")
+    return gaps
+
+
+def match_briefing(spark: SparkSession, base: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+    """Pre-match snapshot with current scores for a list of entity ids, here those of the pregame list."""
+    from pitchpulse.operators.watchlist import match_briefing as _briefing
+
+    t = _tables(spark, base)
+    return _briefing(t, t.watchlist.where(F.col("list_name") == "pregame").select("entity_id"), as_of)
+
+
+def watchlist_activity_history(spark: SparkSession, base: str) -> DataFrame:
+    """Activity of every watchlisted entity over the 24 hours before each full hour."""
+    from pitchpulse.operators.activity_history import watchlist_activity_history as _history
+
+    return _history(_tables(spark, base))
+
+
+def sentiment_model_comparison(spark: SparkSession, base: str) -> DataFrame:
+    """How labels on the same mentions move from one sentiment model version to another."""
+    from pitchpulse.operators.label_versions import sentiment_model_comparison as _comparison
+
+    return _comparison(_tables(spark, base).labels)

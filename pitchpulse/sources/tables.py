@@ -70,6 +70,15 @@ SCHEMAS: dict[str, T.StructType] = {
             T.StructField("row_order", T.LongType()),
         ]
     ),
+    "roster_deliveries": T.StructType(
+        [
+            T.StructField("id", T.LongType()),
+            T.StructField("league", T.StringType()),
+            T.StructField("delivered_at", _TS),
+            T.StructField("team_name", T.StringType()),
+            T.StructField("player_name", T.StringType()),
+        ]
+    ),
     "watchlist": T.StructType(
         [
             T.StructField("list_name", T.StringType()),
@@ -103,6 +112,12 @@ SCHEMAS: dict[str, T.StructType] = {
 REPORT_SOURCES = ("entities", "tweet_about_entities", "twitter_sentiments", "vw_tweets")
 
 
+FACT_SOURCES = {"tweet_about_entities", "twitter_sentiments", "vw_tweets"}
+
+# Columns of JSON array text that some databases deliver as a list of texts.
+JSON_LISTS = {("entities", "tags")}
+
+
 class SchemaMismatch(ValueError):
     """A source file lacks a required column or stores it with an incompatible type."""
 
@@ -125,6 +140,8 @@ def _compatible(found: T.DataType, wanted: T.DataType) -> bool:
 def conform(df: DataFrame, name: str, schema: T.StructType | None = None) -> DataFrame:
     """Check ``df`` against the relation's schema and project it to exactly that schema."""
     schema = schema or SCHEMAS[name]
+    lists = [f.name for f in df.schema.fields if (name, f.name) in JSON_LISTS and isinstance(f.dataType, T.ArrayType)]
+    df = df.withColumns({c: F.to_json(c) for c in lists}) if lists else df
     found = {f.name: f.dataType for f in df.schema.fields}
     missing = [f.name for f in schema.fields if f.name not in found]
     if missing:
@@ -168,9 +185,10 @@ class Tables:
     def replace(self, **frames: DataFrame) -> "Tables":
         """A copy with some relations swapped (for example, filtered as known at an instant).
 
-        A stored fact table is not carried over, since it reflects the unswapped sources.
+        A stored fact table is only carried over if none of the sources it was joined from is swapped.
         """
-        out = Tables(self.spark, self.base, dict(self._cache))
+        facts = None if FACT_SOURCES & frames.keys() else self.stored_facts
+        out = Tables(self.spark, self.base, dict(self._cache), facts)
         for name, df in frames.items():
             out._cache[name] = conform(df, name)
         return out
@@ -195,6 +213,10 @@ class Tables:
     def lineups(self) -> DataFrame:
         return self["lineups"]
 
+    @property
+    def roster_deliveries(self) -> DataFrame:
+        return self["roster_deliveries"]
+
     @property
     def watchlist(self) -> DataFrame:
         return self["watchlist"]
