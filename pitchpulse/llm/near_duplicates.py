@@ -5,7 +5,11 @@ multiset of shingles: a hierarchy of Poisson processes over the weight of each
 shingle yields points in rising order, and each place of the signature keeps its
 first point. A heavier shingle only adds processes to those of a lighter one, so
 two signatures agree in a place with the probability of the multiset overlap.
-Bands of the signature bring candidates together and the multisets decide.
+Bands of the signature bring texts together in buckets and the multisets decide.
+
+Most texts of a large group are close to the first of their bucket, which takes one
+comparison each. Buckets that then still hold several groups are compared in full,
+but only across groups, and a task returns no more links than it takes to join them.
 """
 
 from __future__ import annotations
@@ -23,9 +27,8 @@ SHINGLE_WORDS = 5
 SIMILARITY = 0.8
 #: A pair at the least similarity shares none of the bands in fewer than 3 of 100,000 cases.
 BANDS, BAND_ROWS = 20, 4
-#: Signatures of two texts at the least similarity agree in a smaller share of places in about 1 of 20,000 cases.
-LEAST_AGREEMENT = 0.6
-BUCKET_BLOCK = 2000
+#: Multisets of a bucket that one task compares with as many others.
+BLOCK_BYTES = 4 << 20
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -101,11 +104,11 @@ def _bag(hashes: np.ndarray, weights: np.ndarray) -> bytes:
     """A multiset as a sorted set, in which the copies of a shingle are told apart by their number."""
     each = np.repeat(np.arange(len(hashes)), weights)
     copy = np.arange(len(each)) - np.repeat(np.cumsum(weights) - weights, weights)
-    return np.unique((mix(hashes[each] + copy.astype(np.uint64) * _STEP) >> np.uint64(24)).astype("<u8")).tobytes()
+    return np.unique((mix(hashes[each] + copy.astype(np.uint64) * _STEP) >> np.uint64(32)).astype("<u4")).tobytes()
 
 
 def overlap(a: bytes, b: bytes) -> float:
-    x, y = np.frombuffer(a, "<u8"), np.frombuffer(b, "<u8")
+    x, y = np.frombuffer(a, "<u4"), np.frombuffer(b, "<u4")
     both = np.concatenate([x, y])
     both.sort()
     shared = int((both[1:] == both[:-1]).sum())
@@ -118,22 +121,19 @@ def _identity(docs: DataFrame) -> Column:
 
 
 def _banded(texts: DataFrame) -> DataFrame:
-    """Band keys and a sketch of the signature of every text, with its id and digest; texts without words are left out."""
+    """Band keys of every text, with its id and digest; texts without words are left out."""
 
     def run(batches):
         for batch in batches:
             for block in word_blocks(batch.column(2)):
                 n = block.last - block.first
-                signature = signatures(n, *multiset(*shingles(block)))
-                keys = band_keys(signature)
-                sketch = (mix(signature.view(np.uint64)) >> np.uint64(48)).astype("<u2")
+                keys = band_keys(signatures(n, *multiset(*shingles(block))))
                 has_words = pa.array(np.flatnonzero(np.diff(block.bounds)))
                 keys = pa.FixedSizeListArray.from_arrays(pa.array(keys.view(np.int64).ravel()), BANDS).take(has_words)
                 own = [batch.column(i).slice(block.first, n).take(has_words) for i in (0, 1)]
-                sketches = pa.array([x.tobytes() for x in sketch], pa.binary()).take(has_words)
-                yield pa.RecordBatch.from_arrays([*own, keys.cast(pa.list_(pa.int64())), sketches], ["id", "digest", "keys", "sketch"])
+                yield pa.RecordBatch.from_arrays([*own, keys.cast(pa.list_(pa.int64()))], ["id", "digest", "keys"])
 
-    return texts.mapInArrow(run, "id long, digest string, keys array<long>, sketch binary")
+    return texts.mapInArrow(run, "id long, digest string, keys array<long>")
 
 
 def _bags(texts: DataFrame) -> DataFrame:
@@ -162,36 +162,68 @@ def _verified(pairs: DataFrame, bags: DataFrame) -> DataFrame:
     return pairs.join(a, "a").join(b, "b").select("a", "b", "bag_a", "bag_b").mapInArrow(run, "src long, dst long")
 
 
-def _rest_of_buckets(rows: DataFrame) -> DataFrame:
-    """Pairs (a, b) that share a bucket but no group yet, if their signatures agree enough.
+def joining_links(bags: list[bytes], labels: np.ndarray, left: np.ndarray, right: np.ndarray) -> list[tuple[int, int]]:
+    """Pairs of close multisets, one of ``left`` and one of ``right``, that join groups not joined before.
 
-    ``rows`` has key, id, ``label`` (the group so far) and sketch. Large buckets
-    are dealt out as pairs of blocks, so no list grows with its bucket.
+    ``labels`` has the group of each multiset. With all pairs returned, groups
+    that any close pair connects are connected; there are fewer than groups.
+    """
+    _, group_of = np.unique(labels, return_inverse=True)
+    sizes = np.array([len(bags[i]) // 4 for i in right.tolist()])
+    _, element = np.unique(np.frombuffer(b"".join([bags[i] for i in [*right.tolist(), *left.tolist()]]), "<u4"), return_inverse=True)
+    bounds = np.concatenate([[0], np.cumsum(sizes)])
+    others, own_at = element[: bounds[-1]], bounds[-1]
+    marked = np.zeros(len(element), np.int32)
+    out = []
+    for i in left.tolist():
+        own = element[own_at : own_at + len(bags[i]) // 4]
+        own_at += len(own)
+        if (group_of[right] == group_of[i]).all():
+            continue
+        marked[own] = 1
+        shared = np.add.reduceat(marked[others], bounds[:-1])
+        marked[own] = 0
+        close = shared >= SIMILARITY * (len(own) + sizes - shared)
+        for j in right[close & (group_of[right] != group_of[i])].tolist():
+            if group_of[j] != group_of[i]:
+                group_of[group_of == group_of[j]] = group_of[i]
+                out.append((i, j))
+    return out
+
+
+def _rest_of_buckets(rows: DataFrame, bags: DataFrame) -> DataFrame:
+    """Links (src, dst) that join the groups left in each bucket.
+
+    ``rows`` has key, id and ``label`` (the group so far). Of every bucket, all
+    texts outside its largest group are compared with all texts. Both sides are
+    dealt out as blocks, so no list grows with its bucket.
     """
-    mixed = rows.groupBy("key").agg(F.count("*").alias("n"), F.min("label").alias("low"), F.max("label").alias("high"))
-    blocks = F.ceil(F.col("n") / BUCKET_BLOCK).cast("int")
-    mixed = mixed.where(F.col("low") < F.col("high")).select("key", blocks.alias("blocks"))
-    own = F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int")
-    dealt = rows.join(mixed, "key").withColumn("own", own).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-    lists = dealt.groupBy("key", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j")).agg(
-        F.collect_list(F.struct("id", "label", "own", "sketch")).alias("r")
+    sized = rows.join(bags.select("id", F.length("bag").alias("size")), "id")
+    groups = sized.groupBy("key", "label").agg(F.sum("size").alias("size"))
+    blocks = lambda size: F.ceil(size / BLOCK_BYTES).cast("int")
+    mixed = groups.groupBy("key").agg(
+        F.count("*").alias("groups"), F.max_by("label", "size").alias("largest"), F.sum("size").alias("all"), F.max("size").alias("most")
+    ).where(F.col("groups") > 1).select("key", "largest", blocks(F.col("all")).alias("rights"), blocks(F.col("all") - F.col("most")).alias("lefts"))
+    found = rows.join(mixed, "key")
+    place = lambda count: F.pmod(F.xxhash64("id"), F.col(count)).cast("int")
+    each = lambda count: F.explode(F.sequence(F.lit(0), F.col(count) - 1))
+    right = found.select("key", "id", "label", F.lit(False).alias("is_left"), place("rights").alias("i"), each("lefts").alias("j"))
+    left = found.where(F.col("label") != F.col("largest")).select(
+        "key", "id", "label", F.lit(True).alias("is_left"), each("rights").alias("i"), place("lefts").alias("j")
     )
+    lists = right.unionByName(left).join(bags, "id").groupBy("key", "i", "j").agg(F.collect_list(F.struct("id", "label", "is_left", "bag")).alias("r"))
 
     def run(batches):
         for batch in batches:
-            for i, j, r in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), batch.column(2)):
-                ids, label, own = (r.values.field(k).to_numpy() for k in range(3))
-                sketch = np.frombuffer(b"".join(r.values.field(3).to_pylist()), "<u2").reshape(len(ids), -1)
-                left, right = np.flatnonzero(own == i), np.flatnonzero(own == j)
-                for at in range(0, len(left), 64):
-                    some = left[at : at + 64]
-                    agree = (sketch[some, None] == sketch[right]).mean(axis=2) >= LEAST_AGREEMENT
-                    x, y = np.nonzero(agree & (label[some, None] != label[right]))
-                    a, b = ids[some[x]], ids[right[y]]
-                    if len(a):
-                        yield pa.RecordBatch.from_arrays([pa.array(np.minimum(a, b)), pa.array(np.maximum(a, b))], ["a", "b"])
+            for r in batch.column(0):
+                ids, labels, is_left = (r.values.field(k).to_numpy(zero_copy_only=False) for k in range(3))
+                left, right = np.flatnonzero(is_left), np.flatnonzero(~is_left)
+                if len(left) and len(right):
+                    links = joining_links(r.values.field(3).to_pylist(), labels, left, right)
+                    src, dst = (ids[[link[k] for link in links]] if links else ids[:0] for k in (0, 1))
+                    yield pa.RecordBatch.from_arrays([pa.array(src), pa.array(dst)], ["src", "dst"])
 
-    return lists.select("i", "j", "r").mapInArrow(run, "a long, b long").distinct()
+    return lists.select("r").mapInArrow(run, "src long, dst long").distinct()
 
 
 def group(docs: DataFrame) -> DataFrame:
@@ -206,7 +238,7 @@ def group(docs: DataFrame) -> DataFrame:
     checkpoint_ready(docs.sparkSession)
     texts = docs.select(_identity(docs).alias("id"), F.md5(docs["text"].cast("binary")).alias("digest"), docs["text"].alias("text"))
     banded = _banded(texts).checkpoint()
-    distinct = banded.groupBy("digest").agg(F.min("id").alias("id"), F.first("keys").alias("keys"), F.first("sketch").alias("sketch"))
+    distinct = banded.groupBy("digest").agg(F.min("id").alias("id"), F.first("keys").alias("keys"))
     placed = distinct.select("id", F.explode("keys").alias("key"))
     leaders = placed.groupBy("key").agg(F.min("id").alias("leader"), F.count("*").alias("n")).where(F.col("n") > 1).select("key", "leader")
     shared = placed.join(leaders, "key").checkpoint()
@@ -227,7 +259,7 @@ def group(docs: DataFrame) -> DataFrame:
     links = links.unionByName(_verified(to_next, bags)).checkpoint()
 
     labels = component_labels(links)
-    rest = _verified(_rest_of_buckets(grouped_rows(labels).join(distinct.select("id", "sketch"), "id")), bags).checkpoint()
+    rest = _rest_of_buckets(grouped_rows(labels).checkpoint(), bags).checkpoint()
     if not rest.isEmpty():
         labels = component_labels(links.unionByName(rest))
 

@@ -3,9 +3,12 @@ import random
 import re
 from collections import Counter
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from pitchpulse.llm import near_duplicates, repeated_passages
+from pitchpulse.llm.text_hash import word_blocks
 
 WORDS = re.compile(r"[^\x20\x09-\x0D]+")
 
@@ -46,6 +49,58 @@ def test_groups_match_all_pairs(documents):
     assert {r["doc_id"]: r["group_id"] for r in near_duplicates.group(docs).collect()} == _classes(texts)
 
 
+def test_joining_links_connect_what_all_close_pairs_connect():
+    rng = random.Random(12)
+    bags, labels = [], []
+    for family in range(6):
+        base = rng.sample(range(10**6), 60)
+        for _ in range(30):
+            own = set(base) - set(rng.sample(base, rng.randrange(9)))
+            bags.append(np.array(sorted(own), "<u4").tobytes())
+            labels.append(rng.choice([family * 100, 1000 + len(labels)]))
+
+    def connected(links):
+        label = dict(enumerate(labels))
+        for i, j in links:
+            old, new = label[i], label[j]
+            label = {k: new if v == old else v for k, v in label.items()}
+        return {frozenset(k for k in label if label[k] == v) for v in label.values()}
+
+    everyone = np.arange(len(bags))
+    close = [(i, j) for i in range(len(bags)) for j in range(i) if near_duplicates.overlap(bags[i], bags[j]) >= 0.8]
+    links = near_duplicates.joining_links(bags, np.array(labels), everyone, everyone)
+    assert len(links) < len(set(labels)) < len(close)
+    assert connected(links) == connected(close)
+
+
+def test_a_large_group_of_near_copies(documents):
+    rng = random.Random(31)
+    base = _prose(rng, 100)
+    texts = []
+    for i in range(3000):
+        words = list(base)
+        for _ in range(rng.randrange(6)):  # each change affects up to five shingles of 96
+            words[rng.randrange(100)] = f"changed{rng.randrange(10**6)}"
+        texts.append((i, " ".join(words)))
+    bags = [near_duplicates.multiset(*near_duplicates.shingles(b)) for b in word_blocks(pa.array([t for _, t in texts]), 1 << 24)]
+    rows, hashes, _ = (np.concatenate(x) for x in zip(*bags))
+    assert len(bags) == 1
+    _, element = np.unique(hashes, return_inverse=True)
+    has = np.zeros((len(texts), element.max() + 1), np.float32)
+    has[rows, element] = 1
+    shared = has @ has.T
+    sizes = has.sum(axis=1)
+    close = shared >= 0.8 * (sizes[:, None] + sizes - shared)
+    label = np.arange(len(texts))
+    while True:  # the smallest label among a text's close ones, until none changes
+        smaller = np.where(close, label, len(texts)).min(axis=1)
+        if (smaller == label).all():
+            break
+        label = smaller
+    got = {r["doc_id"]: r["group_id"] for r in near_duplicates.group(documents(texts).repartition(7)).collect()}
+    assert [got[i] for i in range(len(texts))] == label.tolist()
+
+
 def test_one_of_each_stays(documents):
     docs = documents([(5, "a b c d e f"), (3, "a b c d e f"), (3, "a b c d e f"), (9, "other words than those before"), (10, None)])
     kept = near_duplicates.keep_one_of_each(docs)
