@@ -14,6 +14,7 @@ import os
 import re
 import zlib
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -26,6 +27,7 @@ from pitchpulse.session import checkpoint_ready
 
 _WORDS = re.compile(r"[^\t-\r ]+")
 _MARK = "\x01"
+_END = " "  # stands for the end id; no word is white space
 _TAIL = ".,;:!?"
 _SEPARATORS = re.compile("[\x1c-\x1f]")  # white space to str.split, but not to a tokenizer
 CACHED_WORDS = 600_000
@@ -33,6 +35,18 @@ PIECES_PER_PARTITION = 50_000
 PIECE_SCHEMA = "doc_id long, piece int, start long, length long, ids_crc32 long"
 
 
+class _Numbers(dict):
+    """Numbers words in the order they are first looked up, and lists the new ones."""
+
+    def __init__(self):
+        self.new: list[str] = []
+
+    def __missing__(self, word: str) -> int:
+        self.new.append(word)
+        self[word] = number = len(self)
+        return number
+
+
 class WordEncoder:
     """Ids of texts for a tokenizer that drops white space, keeping the ids of recent words.
 
@@ -40,7 +54,7 @@ class WordEncoder:
     are those of its words in turn.
     """
 
-    def __init__(self, path: str):
+    def __init__(self, path: str, end_id: int):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
@@ -56,14 +70,20 @@ class WordEncoder:
         ]:
             raise ValueError("the tokenizer keeps capitals, or joins letters and punctuation")
         (self.mark,) = self.tokenizer.encode(_MARK, add_special_tokens=False).ids
-        self.known: dict[str, bytes] = {}
+        self.end_id = end_id
+        self._forget()
+
+    def _forget(self) -> None:
+        self.parts: dict[str, bytes] = {_END: np.uint32(self.end_id).tobytes()}
+        self.numbers = _Numbers()
+        self.ids, self.first = np.zeros(0, np.uint32), np.zeros(1, np.int64)  # of word i: ids[first[i] : first[i + 1]]
 
     def _encode_words(self, words: list[str]) -> list[bytes]:
         """Ids of each word, in one call for many words with a mark between them."""
         out: list[bytes] = []
         for at in range(0, len(words), 5000):
             some = words[at : at + 5000]
-            ids = np.array(self.tokenizer.encode(f" {_MARK} ".join(some), add_special_tokens=False).ids, "<u4")
+            ids = np.array(self.tokenizer.encode_batch_fast([f" {_MARK} ".join(some)], add_special_tokens=False)[0].ids, "<u4")
             marks = np.flatnonzero(ids == self.mark).tolist()
             if len(marks) == len(some) - 1:
                 out += [ids[a + 1 : b].tobytes() for a, b in zip([-1, *marks], [*marks, len(ids)])]
@@ -71,47 +91,59 @@ class WordEncoder:
                 out += [np.array(self.tokenizer.encode(w, add_special_tokens=False).ids, "<u4").tobytes() for w in some]
         return out
 
-    def encode(self, texts: list[str]) -> list[bytes]:
+    def _learn(self, words: list[str]) -> None:
+        """Append the ids of words that have just been numbered."""
+        split = [_letters_and_marks(w) for w in words]
+        unseen = list({p for parts in split for p in parts} - self.parts.keys())
+        self.parts.update(zip(unseen, self._encode_words(unseen)))
+        found = [b"".join(map(self.parts.__getitem__, parts)) for parts in split]
+        self.ids = np.concatenate([self.ids, np.frombuffer(b"".join(found), "<u4")])
+        self.first = np.concatenate([self.first, self.first[-1] + np.cumsum([len(i) // 4 for i in found], dtype=np.int64)])
+
+    def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of all texts, each followed by the end id, and the bounds between texts."""
+        if len(self.numbers) > CACHED_WORDS:
+            self._forget()
         words = [_WORDS.findall(t) if _SEPARATORS.search(t) else t.split() for t in texts]
-        if len(self.known) > CACHED_WORDS:
-            self.known.clear()
-        new = list(set().union(*words) - self.known.keys())
-        split = [_letters_and_marks(w) for w in new]
-        unseen = list({p for parts in split for p in parts} - self.known.keys())
-        self.known.update(zip(unseen, self._encode_words(unseen)))
-        look_up = self.known.__getitem__
-        for word, parts in zip(new, split):
-            if len(parts) > 1:
-                self.known[word] = b"".join(map(look_up, parts))
-        return [b"".join(map(look_up, ws)) for ws in words]
+        for text in words:
+            text.append(_END)
+        number = np.fromiter(map(self.numbers.__getitem__, chain.from_iterable(words)), np.int64)
+        if self.numbers.new:
+            self._learn(self.numbers.new)
+            self.numbers.new = []
+        lengths = np.diff(self.first)[number]
+        ends = np.cumsum(lengths)
+        at = np.arange(ends[-1] if len(ends) else 0) + np.repeat(self.first[number] - ends + lengths, lengths)
+        return self.ids[at], np.concatenate([[0], ends[np.cumsum([len(t) for t in words], dtype=np.int64) - 1]])
 
 
 def _letters_and_marks(word: str) -> tuple[str, ...]:
     """A word and the stops or commas after its last letter, which a tokenizer always parts."""
     core = word.rstrip(_TAIL)
-    if core and len(core) < len(word) and core[-1].isalpha():
+    if core and len(core) < len(word) and core[-1].lower()[-1].isalpha():
         return (core.lower() if core.isascii() and "<" not in core else core), word[len(core) :]
     return (word,)
 
 
 @lru_cache(maxsize=2)
-def _encoder(path: str) -> WordEncoder:
-    return WordEncoder(path)
+def _encoder(path: str, end_id: int) -> WordEncoder:
+    return WordEncoder(path, end_id)
 
 
 def pieces(docs: DataFrame, tokenizer: str, capacity: int, end_id: int) -> DataFrame:
     """Each document's tokens and its end id, cut into pieces of at most ``capacity`` tokens."""
 
     def run(batches):
-        encoder = _encoder(tokenizer)
-        end = np.uint32(end_id).tobytes()
+        encoder = _encoder(tokenizer, end_id)
         for batch in batches:
-            ids = (i + end for chunk in text_chunks(t.as_py() for t in batch.column(1)) for i in encoder.encode(chunk))
-            rows = [
-                (doc, k, at // 4, (min(at + 4 * capacity, len(x)) - at) // 4, zlib.crc32(x[at : at + 4 * capacity]))
-                for doc, x in zip(batch.column(0).to_pylist(), ids)
-                for k, at in enumerate(range(0, len(x), 4 * capacity))
-            ]
+            rows, docs_left = [], iter(batch.column(0).to_pylist())
+            for chunk in text_chunks(t.as_py() for t in batch.column(1)):
+                ids, bounds = encoder.encode(chunk)
+                raw = memoryview(ids.astype("<u4")).cast("B")
+                for a, b, doc in zip(bounds.tolist(), bounds[1:].tolist(), docs_left):
+                    for k, at in enumerate(range(a, b, capacity)):
+                        to = min(at + capacity, b)
+                        rows.append((doc, k, at - a, to - at, zlib.crc32(raw[4 * at : 4 * to])))
             columns = list(zip(*rows)) or [[]] * 5
             types = [pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int64()]
             yield pa.RecordBatch.from_arrays(

@@ -33,12 +33,16 @@ def test_byte_bpe_round_trip(documents, tokenizer_dir):
         assert got[i]["decoded_sha256"] == hashlib.sha256(decoded.encode()).hexdigest()
 
 
-@settings(max_examples=400, deadline=None)
-@given(st.text(max_size=40))
+#: Letters that change their length in lower case, combining marks, stops and white space.
+ODD_LETTERS = st.text(st.sampled_from("aZİıßẞΣς\u0307\u0301éÉ.,;:!?<>' \n"), max_size=12)
+
+
+@settings(max_examples=1200, deadline=None)
+@given(st.text(max_size=40) | ODD_LETTERS)
 def test_encoders_agree_with_the_library(tokenizer_dir, text):
     for name, encode in (
         ("byte_bpe_50k.json", lambda p: byte_bpe.load(p).encode_texts([text])[0]),
-        ("word_bpe_49k.json", lambda p: packing._encoder(p).encode([text])[0]),
+        ("word_bpe_49k.json", lambda p: packing._encoder(p, 1).encode([text])[0][:-1].astype("<u4").tobytes()),
     ):
         path = os.path.join(tokenizer_dir, name)
         assert np.frombuffer(encode(path), "<u4").tolist() == _library(path).encode(text, add_special_tokens=False).ids
