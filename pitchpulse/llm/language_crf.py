@@ -46,9 +46,18 @@ class Chains:
     bounds: np.ndarray
 
 
+def has_letters(block: WordBlock) -> np.ndarray:
+    """For each word of a block, whether it has a letter of any script."""
+    ascii_letters = np.concatenate([[0], np.cumsum(_LETTER[block.data] & (block.data < 0x80))])
+    found = ascii_letters[block.ends] > ascii_letters[block.starts]
+    others = np.concatenate([[0], np.cumsum(block.data >= 0x80)])
+    for i in np.flatnonzero(~found & (others[block.ends] > others[block.starts])).tolist():
+        found[i] = any(map(str.isalpha, block.data[block.starts[i] : block.ends[i]].tobytes().decode()))
+    return found
+
+
 def chains(block: WordBlock) -> Chains:
-    letters = np.concatenate([[0], np.cumsum(_LETTER[block.data])])
-    spoken = letters[block.ends] > letters[block.starts]
+    spoken = has_letters(block)
     rows = row_of_word(block.bounds)[spoken]
     bounds = np.searchsorted(rows, np.arange(len(block.bounds)))
     _, first, distinct = np.unique(block.hashes[spoken], return_index=True, return_inverse=True)

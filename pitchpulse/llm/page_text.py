@@ -3,9 +3,10 @@
 Every word scores above zero, by the element it stands in, and every tag scores
 below zero, by its name. Asides within the content count for nothing, as they are
 left out of the text anyway; those around it keep other parts of the page away.
-Where a page does not mark its content, any aside may lie within it. The weights are log odds counted on pages that mark
-their content themselves with an ``article`` or ``main`` element. One scan over
-a page finds the contiguous run with the highest sum; its blocks are the text.
+Where a page does not mark its content, any aside may lie within it. The weights
+are log odds counted on pages that mark their content themselves with an
+``article`` or ``main`` element. One scan over a page finds the contiguous run
+with the highest sum; its blocks are the text.
 """
 
 from __future__ import annotations
@@ -14,6 +15,7 @@ import html
 import math
 import re
 from collections import Counter
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import pyarrow as pa
@@ -42,6 +44,11 @@ ASIDE_NAMES = frozenset(
     "modal nav navbar navigation newsletter notice popup promo promoted related share sharing sidebar social sponsor "
     "sponsored subscribe widget".split()
 )
+#: Words that such a name may have beside them, as in "site-footer" or "comment-list".
+NAME_PARTS = frozenset(
+    "area articles bar block bottom box button buttons container content global inner left links list main media page posts primary right "
+    "secondary section site stories top wrapper".split()
+)
 _NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _CONTENT = frozenset(("article", "main"))
@@ -64,16 +71,37 @@ class Token:
 def _is_aside(tag: str, attributes: str, in_content: bool) -> bool:
     if tag in ASIDES or (tag == "header" and not in_content):
         return True
-    names = " ".join("".join(m) for m in _NAMES.findall(attributes)).lower() if attributes else ""
-    return bool(names) and not ASIDE_NAMES.isdisjoint(re.split(r"[^a-z]+", names)) and tag not in ("html", "body", *_CONTENT)
+    if not attributes or tag in ("html", "body", *_CONTENT):
+        return False
+    return any(_names_aside(name) for m in _NAMES.findall(attributes) for name in "".join(m).lower().split())
+
+
+def _names_aside(name: str) -> bool:
+    """Whether a whole name says what an aside is; "has-sidebar" or "topic-social" describe other things."""
+    parts = {p for p in re.split(r"[^a-z]+", name) if p}
+    return not ASIDE_NAMES.isdisjoint(parts) and parts <= ASIDE_NAMES | NAME_PARTS
+
+
+def _parts(page: str) -> Iterator[tuple[str | None, str | None, str | None, str | None]]:
+    """Text, tag name, slash and attributes of each part of a page.
+
+    Past the last closing bracket no tag can end, so the rest is one text.
+    """
+    at, last = 0, page.rfind(">")
+    while at < len(page):
+        if at > last and not page.startswith("<!--", at):
+            yield page[at:], None, None, None
+            return
+        m = _TOKEN.match(page, at)
+        yield m["text"], m["tag"], m["close"], m["attributes"]
+        at = m.end()
 
 
 def tokens(page: str) -> list[Token]:
     """The page's tags and texts in order; comments, scripts and styles are left out."""
     out: list[Token] = []
     elements: list[tuple[str, bool, bool]] = []  # name, within an aside, within marked content
-    for m in _TOKEN.finditer(page):
-        text, tag = m["text"], m["tag"]
+    for text, tag, closes, attributes in _parts(page):
         name, aside, content = elements[-1] if elements else ("", False, False)
         if text is not None:
             text = html.unescape(text)
@@ -84,7 +112,7 @@ def tokens(page: str) -> list[Token]:
             if tag == "br":
                 out.append(Token("tag br", 0, " ", False, aside, content))
                 continue
-            if m["close"]:
+            if closes:
                 if block and any(e[0] == tag for e in elements):
                     while elements.pop()[0] != tag:
                         pass
@@ -92,7 +120,7 @@ def tokens(page: str) -> list[Token]:
                 while elements and elements[-1][0] in _SIBLINGS.get(tag, ()):
                     elements.pop()
                 _, aside, content = elements[-1] if elements else ("", False, False)
-                aside = aside or _is_aside(tag, m["attributes"], content)
+                aside = aside or _is_aside(tag, attributes, content)
                 elements.append((tag, aside, content or tag in _CONTENT))
             kind = "tag aside" if aside else f"tag {tag}" if block else "tag"
             out.append(Token(kind, 0, "", block, aside, content))

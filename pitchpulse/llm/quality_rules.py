@@ -4,9 +4,12 @@ A document's histogram of character classes and its histogram of common words
 are compared with references, the mean histograms of each language in the
 corpus, by Jensen-Shannon distance. Symbol noise, shouting, number tables and
 word lists lie far from every reference. Short texts scatter more, so the limits
-widen with the inverse square root of the word count. A language with few
-documents has no stable means; its documents are compared by character classes
-alone, with the medians of their own language and the means of the others.
+widen with the inverse square root of the word count.
+
+Means of few documents are unsteady. Each language's character classes are
+therefore blended with those of the whole corpus, and its own documents get a
+wider limit for common words; both effects fade as the language's documents grow
+in number.
 """
 
 from __future__ import annotations
@@ -21,8 +24,8 @@ MAX_REPEATED_PERCENT = 50
 #: Largest distance from the nearest language for a very long text, and the allowance at one word.
 CLASS_LIMIT, CLASS_SLACK = 0.12, 1.1
 WORD_LIMIT, WORD_SLACK = 0.05, 2.2
-#: With fewer documents of ``MIN_WORDS`` words, a mean of words scatters by more than ``WORD_LIMIT`` itself.
-STABLE_DOCUMENTS = 40
+#: The whole corpus counts as so many documents in the mean classes of a language.
+PRIOR_DOCUMENTS = 20
 SYMBOLS = "#*$%&|<>"
 #: Frequent function words of English, German, French and Spanish.
 COMMON_WORDS = tuple(dict.fromkeys(
@@ -146,44 +149,45 @@ def _histograms(counted: DataFrame) -> DataFrame:
 
 
 def language_references(docs: DataFrame) -> DataFrame:
-    """Number of documents, mean histograms of classes and of common words, and median shares of classes, for each language with long enough texts."""
+    """Mean histograms of each language with long enough texts, and the allowance ``_loose`` for its own documents' words."""
     long_enough = _histograms(text_counts(docs.select("text", "lang"))).where((F.col("n_words") >= MIN_WORDS) & F.col("lang").isNotNull())
-    # A few odd texts move the mean of a small language, but not its medians.
-    medians = F.array(*(F.percentile_approx(F.col("_classes")[i], 0.5) for i in range(6))).alias("_medians")
     means = (F.array(*(F.avg(F.col(name)[i]) for i in range(n))).alias(name) for name, n in (("_classes", 6), ("_common", len(COMMON_WORDS) + 1)))
     # Checkpointed, as each use would count all texts again.
     checkpoint_ready(docs.sparkSession)
-    return long_enough.groupBy("lang").agg(F.count("*").alias("n"), *means, medians).checkpoint()
+    languages = long_enough.groupBy("lang").agg(F.count("*").alias("n"), *means).checkpoint()
+    corpus = languages.agg(F.array(*(F.sum(F.col("_classes")[i] * F.col("n")) / F.sum("n") for i in range(6))).alias("_all"))
+    prior = F.lit(float(PRIOR_DOCUMENTS)) / (F.col("n") + PRIOR_DOCUMENTS)
+    blended = F.zip_with("_classes", "_all", lambda own, every: own + (every - own) * prior)
+    return languages.crossJoin(F.broadcast(corpus)).select("lang", "_common", blended.alias("_classes"), prior.alias("_loose"))
 
 
 def judge(docs: DataFrame) -> DataFrame:
     """``docs`` with counts, ``base_failed``, the distances from the nearest language, and ``kept``.
 
     Needs text and lang. A null text is empty, has no words and fails the base
-    rules. A null lang is fine: a document is compared with every language that
-    has stable means. In a language without them, ``word_distance`` is 0 and
-    ``class_distance`` is the smallest from its medians and from those languages.
-    Repeated rows are judged alike; without any reference the base rules decide.
-    Results replace columns of ``docs`` that have their names.
+    rules. A null lang is fine: every document is compared with all languages, and
+    its own only allows more. Repeated rows are judged alike; without any reference
+    the base rules decide. Results replace columns of ``docs`` that have their names.
     """
     references = language_references(docs)
     results = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed"]
     own = docs.select(*(c for c in docs.columns if c not in {*results, "word_distance", "class_distance", "kept"}))
-    stable = references.where(F.col("n") >= STABLE_DOCUMENTS).agg(F.collect_list(F.struct("_common", "_classes")).alias("_stable"))
-    rare = references.where(F.col("n") < STABLE_DOCUMENTS).select(F.col("lang").alias("_rare"), "_medians")
-    histograms = _histograms(text_counts(own)).crossJoin(F.broadcast(stable)).join(F.broadcast(rare), F.col("lang") == F.col("_rare"), "left")
-    apart = lambda words, classes: F.struct(words.alias("words"), classes.alias("classes"))
-    nearest = F.array_min(F.transform(
-        "_stable", lambda r: apart(_distance(F.col("_common"), r["_common"]), _distance(F.col("_classes"), r["_classes"]))
-    ))
-    any_classes = F.array_min(F.transform("_stable", lambda r: _distance(F.col("_classes"), r["_classes"])))
-    near_rare = F.when(F.col("_rare").isNotNull(), apart(F.lit(0.0), F.least(_distance(F.col("_classes"), F.col("_medians")), any_classes)))
+    languages = references.agg(F.collect_list(F.struct("lang", "_common", "_classes", "_loose")).alias("_languages"))
     scatter = F.sqrt(F.greatest(F.col("n_words"), F.lit(1)))
-    near = (F.col("_near.words") <= WORD_LIMIT + WORD_SLACK / scatter) & (F.col("_near.classes") <= CLASS_LIMIT + CLASS_SLACK / scatter)
-    judged = histograms.withColumn("_near", F.coalesce(near_rare, nearest, apart(F.lit(0.0), F.lit(0.0)))).select(
+    word_limit, class_limit = WORD_LIMIT + WORD_SLACK / scatter, CLASS_LIMIT + CLASS_SLACK / scatter
+
+    def compared(language: Column) -> Column:
+        """Distances from a language, led by the larger of the two as a share of its limit."""
+        words, classes = _distance(F.col("_common"), language["_common"]), _distance(F.col("_classes"), language["_classes"])
+        allowed = F.when(language["lang"] == F.col("lang"), language["_loose"]).otherwise(0.0)
+        return F.struct(F.greatest(words / (word_limit + allowed), classes / class_limit).alias("share"), words.alias("words"), classes.alias("classes"))
+
+    histograms = _histograms(text_counts(own)).crossJoin(F.broadcast(languages))
+    none = F.struct(*(F.lit(0.0).alias(c) for c in ("share", "words", "classes")))
+    judged = histograms.withColumn("_near", F.coalesce(F.array_min(F.transform("_languages", compared)), none)).select(
         *own.columns, *results,
         F.col("_near.words").alias("word_distance"), F.col("_near.classes").alias("class_distance"),
-        (~F.col("base_failed") & near).alias("kept"),
+        (~F.col("base_failed") & (F.col("_near.share") <= 1)).alias("kept"),
     )
     # No filter moves below an observation. One on ``kept`` would take copies of all
     # its nested expressions along, which multiply at each step.

@@ -1,6 +1,7 @@
 import math
 import os
 import random
+import time
 
 import pytest
 from pyspark.sql import functions as F
@@ -41,6 +42,38 @@ def test_asides_within_an_article_cost_no_text(spark):
     assert [r["text"] for r in got] == [TEXT] * len(rows)
 
 
+@pytest.mark.parametrize("name", ["has-sidebar", "no-sidebar", "topic-social-media", "layout with-comments-open"])
+def test_wrappers_named_after_asides_keep_the_article(name):
+    page = PAGE.replace("<body>", f'<body><div class="{name}">').replace("</body>", "</div></body>")
+    weights = {"tag": -0.1, "tag h1": -0.1, "tag p": -0.1}
+    assert page_text.main_text(page, weights) == page_text.main_text(PAGE, weights) == TEXT
+
+
+def test_unclosed_tags_take_linear_time():
+    for page in ("<a " * 350_000, "words <b>here</b> " + "<!x <" * 200_000):
+        start = time.process_time()
+        page_text.main_text(page, {})
+        assert time.process_time() - start < 1
+
+
+def test_best_run_matches_all_runs():
+    rng = random.Random(8)
+    weights = {"word p": 2.0, "word ": 0.5, "tag p": -1.5, "tag div": -4.0, "tag": -0.7}
+    for _ in range(200):
+        page = "".join(rng.choice(["<p>", "</p>", "<div>", "</div>", "<b>", "one ", "two three ", "four"]) for _ in range(14))
+        parsed = page_text.tokens(page)
+        score = [weights.get(t.kind, 1.0) * t.words if t.kind.startswith("word") else weights.get(t.kind, -1.0) for t in parsed]
+        best = max(sum(score[i:j]) for i in range(len(score) + 1) for j in range(i, len(score) + 1))
+        found = page_text.main_text(page, weights).split()
+        spans = [(i, j) for i in range(len(score) + 1) for j in range(i, len(score) + 1) if abs(sum(score[i:j]) - best) < 1e-9]
+        texts = [[w for t in _joined(parsed[i:j]) for w in t.split()] for i, j in spans]
+        assert found in texts
+
+
+def _joined(parsed):
+    return "".join("\n" if t.breaks else t.text for t in parsed).split("\n")
+
+
 def _counts(text):
     """The base counts, by plain Python."""
     words = [w for w in "".join(" " if c in "\t\n\x0b\x0c\r" else c for c in text).split(" ") if w]
@@ -85,6 +118,15 @@ def test_languages_with_a_small_share_keep_clean_documents(documents):
     assert kept == {r[0] for r in rows if r[0] < 30000}
 
 
+def test_one_more_document_changes_no_rule(documents):
+    rng = random.Random(16)
+    prose = [(i, _made_up_prose(rng, ["the", "of", "and", "to"]), "en") for i in range(200)]
+    # Made-up lists: words without any common one, in a language of their own.
+    lists = [(1000 + i, " ".join("".join(rng.choices("abdegilmnorstu", k=6)) for _ in range(300)), "xx") for i in range(41)]
+    kept = [quality_rules.judge(documents(prose + lists[:n])).where("kept and lang = 'xx'").count() for n in (39, 40, 41)]
+    assert kept == [39, 40, 41]
+
+
 def test_jensen_shannon_distance(spark):
     row = spark.range(1).select(
         quality_rules._distance(F.array(F.lit(1.0), F.lit(0.0)), F.array(F.lit(0.0), F.lit(1.0))),
@@ -105,7 +147,7 @@ def test_language_of_held_out_documents(documents, stored):
     truth = docs.where((fold == 2) & F.col("lang").isNotNull()).select("doc_id", "lang")
     right = language_crf.predict(docs, model).join(truth, "doc_id").agg(F.avg((F.col("lang") == F.col("lang_pred")).cast("int"))).first()[0]
     assert right >= 0.95
-    odd = documents([(1, None), (2, ""), (3, "123 ..."), (4, "der Hund und die Katze " * 2000), (4, "x")])
+    odd = documents([(1, None), (2, ""), (3, "123 ... — £ 100 … \U0001f600 “”"), (4, "der Hund und die Katze " * 2000), (4, "x")])
     got = language_crf.predict(odd, model).collect()
     assert len(got) == 5 and all(0 <= r["score"] <= 1 for r in got)
     assert {r["doc_id"] for r in got if r["lang_pred"] == "und"} == {1, 2, 3}
