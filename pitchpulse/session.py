@@ -38,21 +38,6 @@ def checkpoint_dir(spark: SparkSession) -> str:
     return d.rstrip("/")
 
 
-def ensure_checkpoint_dir(spark: SparkSession, fallback: str) -> str:
-    """The configured checkpoint folder, or ``fallback`` when the session has none.
-
-    ``spark.checkpoint.dir`` is fixed when the session starts; a session without
-    it gets ``fallback`` as the context's checkpoint folder.
-    """
-    d = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    if not d:
-        spark.sparkContext.setCheckpointDir(fallback)
-        d = spark.sparkContext.getCheckpointDir() or fallback
-    if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(d)
-    return d.rstrip("/")
-
-
 def checkpoint_ready(spark: SparkSession) -> str:
     """Make ``DataFrame.checkpoint()`` usable and return the folder it writes to.
 

@@ -1,5 +1,5 @@
-"""Streaming jobs: fact assembly, hourly counts, trailing reports, spike alerts,
-current-state upserts and run-health alerts.
+"""Streaming jobs: fact assembly, hourly counts, trailing reports, spike alerts and
+run-health alerts.
 
 Exactly-once output without a transactional table format: every micro-batch
 writes its own ``batch=<id>`` partition with dynamic partition overwrite, so
@@ -20,12 +20,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from pitchpulse.operators.audits import latest_labels, latest_tweets
 from pitchpulse.operators.facts import FACT_COLUMNS
 from pitchpulse.operators.hourly import hourly_mention_counts, spike_alerts, trailing_24h_by_hour
 from pitchpulse.operators.quality import run_health
 from pitchpulse.sources.stored import read_stored as _read
-from pitchpulse.sources.tables import SCHEMAS
 
 MAX_PART_GAP = "30 days"
 
@@ -245,37 +243,6 @@ def read_sent_alerts(spark: SparkSession, paths: AttentionPaths) -> DataFrame:
     return _read(spark, paths.sent, SENT_SCHEMA).drop("batch")
 
 
-# ------------------------------------------------------------------ upserts
-
-
-def start_changelog(stream: DataFrame, path: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
-    """Append each micro-batch to a changelog under its own ``batch`` partition (replay-safe)."""
-    def process(batch: DataFrame, batch_id: int) -> None:
-        _write_batch(batch, path, batch_id)
-
-    writer = stream.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint)
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
-    return writer.start()
-
-
-def current_tweets(spark: SparkSession, changelog: str) -> DataFrame:
-    """Current-state tweets: the latest snapshot per id over the changelog (merge on read)."""
-    schema = T.StructType([*SCHEMAS["vw_tweets"].fields, BATCH])
-    return latest_tweets(_read(spark, changelog, schema).drop("batch"))
-
-
-def current_labels(spark: SparkSession, changelog: str) -> DataFrame:
-    """Newest label per link over the label changelog (merge on read)."""
-    schema = T.StructType([*SCHEMAS["twitter_sentiments"].fields, BATCH])
-    return latest_labels(_read(spark, changelog, schema).drop("batch"))
-
-
-def compact(spark: SparkSession, current: DataFrame, path: str) -> DataFrame:
-    """Write a compacted current-state table (a new folder per compaction)."""
-    current.write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
-
-
 # ------------------------------------------------------------------ run health
 
 
