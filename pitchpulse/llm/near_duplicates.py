@@ -246,20 +246,9 @@ def group(docs: DataFrame) -> DataFrame:
     to_leader = shared.where(F.col("id") != F.col("leader")).select(F.col("id").alias("a"), F.col("leader").alias("b")).distinct()
     links = _verified(to_leader, bags).checkpoint()
 
-    def grouped_rows(labels: DataFrame) -> DataFrame:
-        known = shared.select("key", "id").join(labels, F.col("id") == F.col("node"), "left")
-        return known.select("key", "id", F.coalesce("label", "id").alias("label"))
-
-    # Texts that their bucket's first group does not take in may form a large group of their own.
-    rows = grouped_rows(component_labels(links)).checkpoint()
-    first = rows.groupBy("key").agg(F.min(F.struct("id", "label")).alias("first")).select("key", F.col("first.label").alias("taken"))
-    others = rows.join(first, "key").where(F.col("label") != F.col("taken"))
-    next_leaders = others.groupBy("key").agg(F.min("id").alias("b"))
-    to_next = others.join(next_leaders, "key").where(F.col("id") != F.col("b")).select(F.col("id").alias("a"), "b").distinct()
-    links = links.unionByName(_verified(to_next, bags)).checkpoint()
-
     labels = component_labels(links)
-    rest = _rest_of_buckets(grouped_rows(labels).checkpoint(), bags).checkpoint()
+    known = shared.select("key", "id").join(labels, F.col("id") == F.col("node"), "left")
+    rest = _rest_of_buckets(known.select("key", "id", F.coalesce("label", "id").alias("label")).checkpoint(), bags).checkpoint()
     if not rest.isEmpty():
         labels = component_labels(links.unionByName(rest))
 
