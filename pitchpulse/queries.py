@@ -607,3 +607,10 @@ def sentiment_model_comparison(spark: SparkSession, base: str) -> DataFrame:
     from pitchpulse.operators.label_versions import sentiment_model_comparison as _comparison
 
     return _comparison(_tables(spark, base).labels)
+
+
+def transfer_impact(spark: SparkSession, base: str) -> DataFrame:
+    """Mentions and sentiment of every transferred player in the week before and after the move."""
+    from pitchpulse.operators.transfers import transfer_impact as _impact
+
+    return _impact(_tables(spark, base))
