@@ -1,6 +1,6 @@
-"""Name normalisation that Spark SQL lacks: Unicode NFC composition.
+"""Name normalisation that Spark SQL lacks: Unicode composition and decomposition.
 
-Spark has no built-in Unicode normalisation, so this one step runs as an
+Spark has no built-in Unicode normalisation, so these steps run as an
 Arrow-batched pandas UDF: a vectorised call per batch, no per-row Python
 round trip through the JVM.
 """
@@ -33,3 +33,14 @@ def person_key(c: Column | str) -> Column:
     """
     c = F.col(c) if isinstance(c, str) else c
     return F.pandas_udf(_name_keys, T.StringType())(c)
+
+
+def _strip_marks(names: pd.Series) -> pd.Series:
+    decomposed = names.str.normalize("NFD")
+    return decomposed.map(lambda s: "".join(c for c in s if not unicodedata.category(c).startswith("M")), na_action="ignore")
+
+
+def without_marks(c: Column | str) -> Column:
+    """NFD form less all combining marks, so that an accented letter equals the plain one."""
+    c = F.col(c) if isinstance(c, str) else c
+    return F.pandas_udf(_strip_marks, T.StringType())(c)

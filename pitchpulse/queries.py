@@ -614,3 +614,24 @@ def transfer_impact(spark: SparkSession, base: str) -> DataFrame:
     from pitchpulse.operators.transfers import transfer_impact as _impact
 
     return _impact(_tables(spark, base))
+
+
+def attention_cube(spark: SparkSession, base: str) -> DataFrame:
+    """Mentions, reach and engagement by league, country, language and day, with all subtotals."""
+    from pitchpulse.operators.cube import attention_cube as _cube
+
+    return _cube(_tables(spark, base))
+
+
+def spike_briefings(spark: SparkSession, base: str) -> DataFrame:
+    """Every burst of attention with its strongest tweet, companion, mood and loudest account."""
+    from pitchpulse.operators.bursts import spike_briefings as _briefings
+
+    return _briefings(_tables(spark, base))
+
+
+def roster_name_suggestions(spark: SparkSession, base: str) -> DataFrame:
+    """The entities that roster players with unmatched spellings may be."""
+    from pitchpulse.operators.name_suggestions import roster_name_suggestions as _suggestions
+
+    return _suggestions(_tables(spark, base))
