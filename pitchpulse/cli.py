@@ -3,9 +3,11 @@
     spark-submit pitchpulse/cli.py daily    --source DIR --out DIR [--as-of ISO] [--facts DIR] [--roster LEAGUE=FILE ...]
     spark-submit pitchpulse/cli.py backfill --source DIR --out DIR (--start DATE --end DATE | --redo DIR)
     spark-submit pitchpulse/cli.py gaps     --source DIR --out DIR
+    spark-submit pitchpulse/cli.py archive  --source DIR --out DIR
     spark-submit pitchpulse/cli.py facts    --source DIR --out DIR [--since ISO]
     spark-submit pitchpulse/cli.py snapshots --source DIR --out DIR --day DATE
 
+``archive`` takes a folder of report files and adds them to the history in ``--out``.
 The session comes from ``spark-submit`` (cluster settings, checkpoint folder);
 the runtime settings the jobs rely on are applied on top.
 """
@@ -33,11 +35,11 @@ def _instant(text: str | None) -> datetime:
 def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="pitchpulse")
     sub = parser.add_subparsers(dest="command", required=True)
-    for name in ("daily", "backfill", "gaps", "facts", "snapshots"):
+    for name in ("daily", "backfill", "gaps", "archive", "facts", "snapshots"):
         p = sub.add_parser(name)
-        p.add_argument("--source", required=True, help="folder holding the <relation>.parquet inputs")
+        p.add_argument("--source", required=True, help="folder holding the <relation>.parquet inputs, or the report files")
         p.add_argument("--out", required=True, help="output folder")
-        if name in ("daily", "backfill"):
+        if name in ("daily", "backfill", "archive"):
             p.add_argument("--cutoff-hour", type=int, default=DEFAULT_CUTOFF_HOUR, help="UTC hour at which windows end")
         if name == "daily":
             p.add_argument("--as-of", help="run instant (ISO 8601, UTC if no offset); default now")
@@ -57,6 +59,11 @@ def main(argv: list[str] | None = None) -> int:
     args = parser.parse_args(argv)
 
     spark = configure(SparkSession.builder.appName(f"pitchpulse-{args.command}").getOrCreate())
+    if args.command == "archive":
+        from pitchpulse.plans.archive import add_report_files
+
+        add_report_files(spark, args.source, args.out, args.cutoff_hour)
+        return 0
     tables = load_tables(spark, args.source)
     if args.command == "daily":
         from pitchpulse.plans.daily_run import run_daily

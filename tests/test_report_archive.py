@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import pytest
 
-from pitchpulse.plans.archive import HISTORY_SCHEMA, add_report_files
+from pitchpulse.cli import main
+from pitchpulse.plans.archive import HISTORY_SCHEMA, add_report_files, report_history
 
 MORNING, NOON, LATE = "20251030_100000", "20251030_120000", "20251031_085959"
 ODD = ' Ann "The, Fox"\nLee '
@@ -51,3 +52,8 @@ def test_order_and_repetition_make_no_difference(spark, folder, order):
 def test_earlier_run_counts_until_a_later_one_arrives(spark, folder):
     got = _rows(add_report_files(spark, f"{folder}/in/a", f"{folder}/store"))
     assert got == [("cup", MORNING, 1, None, None, None), ("süper lig+1_week", MORNING, 7, ODD, 3, None), ("süper lig+1_week", MORNING, 8, "Bo", None, None)]
+
+
+def test_the_command_adds_a_folder(spark, folder):
+    assert main(["archive", "--source", f"{folder}/in", "--out", f"{folder}/store"]) == 0
+    assert _rows(report_history(spark, f"{folder}/store")) == NEWEST
