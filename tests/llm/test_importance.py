@@ -91,3 +91,15 @@ def test_summary_keeps_every_frequent_key():
     found, counts = summary.result()
     assert {1, 2, 3} <= set(found.tolist()) and len(found) <= 20
     assert all(n <= keys.count(k) for k, n in zip(found.tolist(), counts.tolist()))
+
+
+def test_tasks_keep_few_words_and_every_frequent_one():
+    rare = iter(range(10**6))
+    chunks = [[[b"the", b"of", b"w%d" % next(rare)] for _ in range(50)] for _ in range(40)]
+    parts = [batch.to_pylist() for batch in importance._frequent(iter(chunks), 20, 20, known=100)]
+    assert len(parts) == 20  # two chunks have more than 100 different words
+    total = Counter()
+    for part in parts:
+        assert len(part) <= 40
+        total.update({(r["a"], r["b"]): r["n"] for r in part})
+    assert total[b"the", None] > 1500 and total[b"of", None] > 1500 and total[b"the", b"of"] > 1500
