@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from pitchpulse import queries as q
 from pitchpulse.operators import bursts, cube
+from pitchpulse.operators.hourly import trailing_24h_by_hour
 from pitchpulse.operators.name_suggestions import near_names, roster_name_suggestions
 from tests.conftest import assert_same_rows, data_dir, duck_rows, spark_rows
 
@@ -67,3 +68,14 @@ def test_every_unmatched_player_of_the_rosters_has_one_row(tables):
     got = roster_name_suggestions(tables).cache()
     assert got.count() == got.select("league", "player_key").distinct().count() > 0
     assert got.where(F.col("distance").isNull() != (F.size("entity_ids") == 0)).isEmpty()
+
+
+def test_redated_tweet_counts_once_in_a_trailing_window(spark):
+    # Made-up facts: two snapshots of tweet 1 put it into different hours, tweet 2 lies in one.
+    rows = [(1, 1, 1, 7, "positive", "2025-10-01 10:05:00", 2), (1, 1, 1, 7, "positive", "2025-10-01 12:10:00", 3), (2, 2, 2, 7, "negative", "2025-10-01 10:30:00", 10)]
+    facts = spark.createDataFrame(rows, "link_id long, label_id long, tweet_id long, entity_id long, sentiment string, at string, like_count long").withColumns(
+        {"tweet_date": F.to_timestamp("at"), "retweet_count": F.lit(None).cast("long"), "reply_count": F.lit(0)}
+    )
+    ends = {r["window_end_utc"].strftime("%d %H"): tuple(r)[2:] for r in trailing_24h_by_hour(facts, spark.createDataFrame([(7,), (7,)], "entity_id long")).collect()}
+    assert len(ends) == 26
+    assert (ends["01 12"], ends["02 00"], ends["02 12"]) == ((2, 1, 1, 2, 12), (2, 1, 1, 2, 15), (1, 1, 0, 1, 3))
