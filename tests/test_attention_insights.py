@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from pitchpulse import queries as q
 from pitchpulse.operators import bursts, cube
-from pitchpulse.operators.hourly import trailing_24h_by_hour
+from pitchpulse.operators.hourly import spike_alerts, trailing_24h_by_hour
 from pitchpulse.operators.name_suggestions import near_names, roster_name_suggestions
 from tests.conftest import assert_same_rows, data_dir, duck_rows, spark_rows
 
@@ -79,3 +79,12 @@ def test_redated_tweet_counts_once_in_a_trailing_window(spark):
     ends = {r["window_end_utc"].strftime("%d %H"): tuple(r)[2:] for r in trailing_24h_by_hour(facts, spark.createDataFrame([(7,), (7,)], "entity_id long")).collect()}
     assert len(ends) == 26
     assert (ends["01 12"], ends["02 00"], ends["02 12"]) == ((2, 1, 1, 2, 12), (2, 1, 1, 2, 15), (1, 1, 0, 1, 3))
+
+
+def test_only_busy_hours_look_up_their_baseline(spark):
+    hours = [(7, 9, 24), (7, 11, 30), (7, 12, 4), (8, 11, 20)]
+    counts = spark.createDataFrame(hours, "entity_id long, h int, mentions long").withColumn("hour", F.expr("TIMESTAMP '2025-10-01 00:00:00' + make_dt_interval(0, h)"))
+    alerts = spike_alerts(counts.select("entity_id", "hour", "mentions"))
+    assert sorted((r["entity_id"], r["mentions"], r["baseline"]) for r in alerts.collect()) == [(7, 24, 0.0), (7, 30, 1.0), (8, 20, 0.0)]
+    plan = alerts._jdf.queryExecution().optimizedPlan().toString()
+    assert ">= 20" in plan.split("Generate")[1]  # below the fan-out to 24 hours, not after it
