@@ -171,9 +171,53 @@ def entity_window_totals(
 
     All entities with facts, or only those in ``entity_ids`` when given.
     """
+    if len(windows) > FEW_WINDOWS:
+        return _totals_by_slice(tables, windows, entity_ids)
     return totals_by(label_window_facts(tables, windows, entity_ids), "wid", "entity_id")
 
 
+def _totals_by_slice(tables: Tables, windows: list[ReportWindow], entity_ids: DataFrame | None) -> DataFrame:
+    """Totals of many windows, whose bounds cut the time into slices.
+
+    A tweet whose facts share one slice, as nearly all do, is totalled with its
+    entity's other tweets of the slice. These totals are dealt by entity and only
+    then copied to the windows that cover the slice, so no shuffle grows with the
+    number of windows. Tweets dated in several slices are counted per window.
+    """
+    bounds = sorted({b for w in windows for b in (w.start, w.mid, w.end)})
+    slices = [ReportWindow(a, "slice", a, b) for a, b in zip(bounds, bounds[1:])]
+    covered = [(i, wid, c.start >= w.mid) for wid, w in enumerate(windows) for i, c in enumerate(slices) if w.start <= c.start < w.end]
+    covers = F.broadcast(tables.spark.createDataFrame(covered, "slice int, _wid int, recent boolean"))
+
+    facts = assign_windows(_window_range_facts(tables, windows, entity_ids), slices).withColumnRenamed("wid", "slice")
+    carried = [F.any_value(c).alias(c) for c in ("entity_id", "tweet_id", "sentiment")]
+    labels = facts.groupBy("link_id", "label_id", "slice").agg(*carried, *_sums())
+    sums = {"conf_sum": "conf_sum", "conf_n": "conf_n", "total_retweets": "retweets", "total_likes": "likes", "total_replies": "replies"}
+    mentions = [f"{c}_mentions" for c in ("total", *CLASSES)]
+    tweets = labels.groupBy("entity_id", "tweet_id").agg(
+        F.min("slice").alias("slice"),
+        F.max("slice").alias("_last"),
+        F.count(F.lit(1)).alias("total_mentions"),
+        *[F.count_if(F.col("sentiment") == F.lit(c)).alias(f"{c}_mentions") for c in CLASSES],
+        *[F.sum(c).alias(name) for name, c in sums.items()],
+    )
+    steady = tweets.where(F.col("slice") == F.col("_last")).groupBy("entity_id", "slice").agg(
+        *[F.sum(c).alias(c) for c in (*mentions, *sums)], F.count(F.lit(1)).alias("tweet_count")
+    )
+    several = tweets.where(F.col("slice") < F.col("_last")).select("entity_id", "tweet_id")
+    redated = labels.join(several, ["entity_id", "tweet_id"], "left_semi").join(covers, "slice").groupBy(
+        "link_id", "label_id", F.col("_wid").alias("wid")
+    ).agg(*carried, F.max("recent").alias("in_recent"), F.max(~F.col("recent")).alias("in_historic"), *_merged_sums())
+    parts = steady.unionByName(totals_by(redated, "wid", "entity_id"), allowMissingColumns=True).repartition("entity_id")
+    halves = {
+        f"{half}_{what}": F.coalesce(F.col(f"{half}_{what}"), F.when(recent, F.col(f"{count}_mentions")), F.lit(0))
+        for half, recent in (("recent", F.col("recent")), ("historic", ~F.col("recent")))
+        for what, count in (("mentions", "total"), ("positive", "positive"), ("negative", "negative"))
+    }
+    in_windows = parts.join(covers, "slice", "left").withColumns({"wid": F.coalesce("wid", "_wid"), **halves}).where(F.col("wid").isNotNull())
+    return in_windows.groupBy("wid", "entity_id").agg(*[F.sum(c).alias(c) for c in (*mentions, *sums, "tweet_count", *halves)])
+
+
 def totals_by(per_label: DataFrame, *keys: str, extra: tuple[F.Column, ...] = ()) -> DataFrame:
     """Totals and half-window counts of label rows by ``keys``, with ``extra`` aggregates."""
     s = F.col("sentiment")
@@ -196,15 +240,19 @@ def totals_by(per_label: DataFrame, *keys: str, extra: tuple[F.Column, ...] = ()
     )
 
 
-def segment_rollup(tables: Tables, segments: DataFrame, windows: list[ReportWindow]) -> DataFrame:
+def segment_rollup(tables: Tables, segments: DataFrame, windows: list[ReportWindow], members: DataFrame | None = None) -> DataFrame:
     """Rollup rows for every segment and window, with the half-window counts.
 
+    ``members`` replaces the membership of the segments, for example by its rostered part.
+
     Columns: as_of, window, window_start_utc, window_mid_utc, window_end_utc,
     league, then :data:`ROLLUP_COLUMNS` and :data:`PERIOD_COLUMNS`. One row per
     window, segment and qualifying entity that has facts in the window.
     """
-    totals = entity_window_totals(tables, windows)
-    members = segment_membership(tables.entities, segments)
+    members = segment_membership(tables.entities, segments) if members is None else members
+    # With many windows the totals outweigh the links, so other entities are left out from the start.
+    only = members.select("entity_id").distinct() if len(windows) > FEW_WINDOWS else None
+    totals = entity_window_totals(tables, windows, only)
     return rollup_rows(totals.join(members, "entity_id", "inner"), tables, windows)
 
 

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+from datetime import timedelta
+
 from pyspark.sql import functions as F
 
 from pitchpulse.functions.windows import report_windows, window_by_name
 from pitchpulse.operators.metrics import add_interest_metrics
-from pitchpulse.operators.rollup import entity_rollup, period_comparison
+from pitchpulse.operators.rollup import entity_rollup, entity_window_totals, period_comparison
 from pitchpulse.operators.segments import segments_from_patterns
 from pitchpulse.plans import report_sql as R
 from pitchpulse.plans.reports import (
@@ -107,3 +109,14 @@ def test_report_diff_names_changes(tables):
         second: ("added", []),
         (first[0], -1): ("removed", []),
     }
+
+
+def test_many_windows_equal_single_ones_without_shuffling_their_copies(tables):
+    windows = [w for days in range(4) for w in report_windows(AS_OF - timedelta(days=days))]
+    many = entity_window_totals(tables, windows)
+    for wid in (0, 3, 7):
+        one = entity_window_totals(tables, [windows[wid]]).drop("wid")
+        got = many.where(F.col("wid") == wid).select(one.columns)
+        assert got.count() > 0 and got.exceptAll(one).count() == 0 and one.exceptAll(got).count() == 0
+    after_last_shuffle = many._jdf.queryExecution().executedPlan().toString().split("Exchange hashpartitioning")[0]
+    assert "BroadcastHashJoin" in after_last_shuffle  # the copies for each window are made there
