@@ -25,6 +25,7 @@ from pitchpulse.operators.metrics import INTEREST_COLUMNS, add_hype_score, add_i
 from pitchpulse.operators.rollup import ROLLUP_COLUMNS, segment_rollup
 from pitchpulse.operators.roster import clean_roster, roster_flags
 from pitchpulse.operators.roster_history import BY_DELIVERY, delivered_rosters, with_roster_in_force
+from pitchpulse.operators.segments import segment_membership
 from pitchpulse.sources.tables import Tables
 
 REPORT_COLUMNS = [*ROLLUP_COLUMNS, *INTEREST_COLUMNS, "hype_score", "league", "window_start_utc", "window_end_utc"]
@@ -34,21 +35,27 @@ def report_name(league: F.Column, window: F.Column) -> F.Column:
     return F.concat(league, F.lit("_"), window)
 
 
-def scored_rollup(tables: Tables, windows: list[ReportWindow], segments: DataFrame | None = None) -> DataFrame:
-    """Rollup rows of every segment and window with interest and hype scores (before the roster)."""
+def scored_rollup(
+    tables: Tables, windows: list[ReportWindow], segments: DataFrame | None = None, members: DataFrame | None = None
+) -> DataFrame:
+    """Rollup rows of every segment and window with interest and hype scores."""
     segments = tables.leagues if segments is None else segments
-    return add_hype_score(add_interest_metrics(segment_rollup(tables, segments, windows)))
+    return add_hype_score(add_interest_metrics(segment_rollup(tables, segments, windows, members)))
 
 
-def reconciled(scored: DataFrame, tables: Tables) -> DataFrame:
-    """Apply each league's roster to scored rollup rows (team override, then filter)."""
-    flagged = roster_flags(scored, clean_roster(tables.lineups), typed=True)
+def reconciled(rows: DataFrame, tables: Tables) -> DataFrame:
+    """Apply each league's roster to rollup rows or segment members (team override, then filter)."""
+    flagged = roster_flags(rows, clean_roster(tables.lineups), typed=True)
     return flagged.where(F.col("_keep")).drop("_keep", "_is_team")
 
 
 def report_rows(tables: Tables, windows: list[ReportWindow], segments: DataFrame | None = None) -> DataFrame:
-    """Final report rows for all segments and windows, with as_of, window and report name."""
-    rows = reconciled(scored_rollup(tables, windows, segments), tables)
+    """Final report rows for all segments and windows, with as_of, window and report name.
+
+    The roster depends on the entity alone, so it is applied to the members, before their totals.
+    """
+    members = reconciled(segment_membership(tables.entities, tables.leagues if segments is None else segments), tables)
+    rows = scored_rollup(tables, windows, segments, members)
     return rows.withColumn("report", report_name(F.col("league"), F.col("window")))
 
 
@@ -136,7 +143,6 @@ def zero_activity_rows(tables: Tables, as_of: datetime, cutoff_hour: int = DEFAU
     """
     from pitchpulse.operators.quality import zero_activity_flag
     from pitchpulse.operators.rollup import entity_window_totals
-    from pitchpulse.operators.segments import segment_membership
 
     windows = report_windows(as_of, cutoff_hour)
     members = segment_membership(tables.entities, tables.leagues)
