@@ -59,6 +59,17 @@ def test_pagerank_matches_power_iteration(spark):
         assert math.isclose(got[n], r[idx[n]], rel_tol=1e-6)
 
 
+def test_pagerank_needs_few_iterations(spark, monkeypatch):
+    # A star passes its ranks to and fro: plain iterations shrink the error by the damping only.
+    star = spark.createDataFrame([(1, leaf, 1) for leaf in range(2, 12)], ["entity_a", "entity_b", "tweets"])
+    saved, checkpoint = [], type(star).checkpoint
+    monkeypatch.setattr(type(star), "checkpoint", lambda df, *args: saved.append(1) or checkpoint(df, *args))
+    ranks = {r.entity_id: r.rank for r in pagerank(star, check_every=4, checkpoint_every=4).collect()}
+    hub = (0.15 / 11 + 0.85 * 10 * 0.15 / 11) / (1 - 0.85**2)
+    assert math.isclose(ranks[1], hub, rel_tol=1e-5)
+    assert 4 * (len(saved) - 2) <= 32  # besides the edges and the first ranks, every fourth iteration is saved
+
+
 def test_approx_rollup_within_two_percent(tables):
     w = window_by_name(AS_OF, "cumulative")
     seg = tables.leagues.where(F.col("league") == "bundesliga")
