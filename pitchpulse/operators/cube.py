@@ -44,25 +44,35 @@ def attention_cube(tables: Tables) -> DataFrame:
     copies = F.concat(F.array(F.lit(None).cast("string")), "leagues")
     copied = pairs.join(members, "entity_id").select("*", F.posexplode(copies).alias("copy", "league")).withColumn("by_league", F.col("copy") > 0)
 
-    # A tweet carries the sums; authors and entities are only counted.
-    none = F.lit(0).cast("long")
+    scope = ["by_league", "league"]
+    subsets = list(chain.from_iterable(combinations(DIMENSIONS, n) for n in range(len(DIMENSIONS) + 1)))
+    names = [",".join(s) for s in subsets]
+
+    # Every label belongs to one cell, so totals of labels add up from those of the cells.
+    sums = copied.groupBy(*scope, *DIMENSIONS).agg(*[F.sum(s).alias(s) for s in _SUMS])
+    within = F.concat_ws(",", *[F.when(F.grouping(d) == 0, d) for d in DIMENSIONS]).alias("within")
+    sums = sums.groupingSets([[F.col(c) for c in (*scope, *s)] for s in subsets], *scope, *DIMENSIONS).agg(within, *[F.sum(s).alias(s) for s in _SUMS])
+
+    # A thing's cells meet in one place, where each subset's distinct values are found; only counts leave it.
     things = F.array(*[
-        F.struct(F.lit(kind).alias("kind"), F.col(c).alias("thing"), *[(F.col(s) if kind == "tweets" else none).alias(f"n_{s}") for s in (*_SUMS, "engagement")])
+        F.struct(F.lit(kind).alias("kind"), F.col(c).alias("thing"), (F.col("engagement") if kind == "tweets" else F.lit(0).cast("long")).alias("engagement"))
         for kind, c in _KINDS.items()
     ])
-    once = [*[F.sum(f"n_{s}").alias(f"n_{s}") for s in _SUMS], F.max("n_engagement").alias("n_engagement")]
-    scope = ["by_league", "league"]
-    cells = copied.select(*scope, *DIMENSIONS, F.inline(things)).groupBy(*scope, *DIMENSIONS, "kind", "thing").agg(*once)
-    subsets = chain.from_iterable(combinations(DIMENSIONS, n) for n in range(len(DIMENSIONS) + 1))
-    level = F.concat_ws(",", F.when(F.col("by_league"), "league"), *[F.when(F.grouping(d) == 0, d) for d in DIMENSIONS])
-    fixed = [*scope, "kind", "thing"]
-    distinct = cells.groupingSets([[F.col(c) for c in (*fixed, *s)] for s in subsets], *fixed, *DIMENSIONS).agg(level.alias("level"), *once)
-    return distinct.groupBy("level", "league", *DIMENSIONS).agg(
-        *[F.sum(f"n_{s}").alias(s) for s in _SUMS],
-        *[F.count(F.when(F.col("kind") == kind, F.col("thing"))).alias(kind) for kind in _KINDS],
-        F.sum("n_engagement").alias("engagement"),
+    cells = copied.select(*scope, *DIMENSIONS, F.inline(things)).distinct().repartition("kind", "thing")
+    types = {f.name: f.dataType for f in cells.schema}
+    values = [
+        F.collect_set(F.struct(F.lit(name).alias("within"), *[F.col(d) if d in s else F.lit(None).cast(types[d]).alias(d) for d in DIMENSIONS]))
+        for name, s in zip(names, subsets)
+    ]
+    per_thing = cells.groupBy(*scope, "kind", "thing", "engagement").agg(F.flatten(F.array(*values)).alias("values"))
+    counts = per_thing.select(*scope, "kind", "thing", "engagement", F.inline("values")).groupBy(*scope, "within", *DIMENSIONS).agg(
+        *[F.count(F.when(F.col("kind") == kind, F.col("thing"))).alias(kind) for kind in _KINDS], F.sum("engagement").alias("engagement")
     )
 
+    totals = [*_SUMS, *_KINDS, "engagement"]
+    level = F.concat_ws(",", F.when(F.col("by_league"), "league"), F.nullif("within", F.lit("")))
+    return sums.unionByName(counts, allowMissingColumns=True).groupBy(level.alias("level"), "league", *DIMENSIONS).agg(*[F.sum(c).alias(c) for c in totals])
+
 
 #: The same totals in DuckDB's dialect, with distinct counts over every copy of a fact.
 ATTENTION_CUBE_SQL = """

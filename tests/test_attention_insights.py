@@ -25,6 +25,12 @@ def test_query_equals_its_sql(spark, duck, name):
     assert_same_rows(got, duck_rows(duck, SQL[name]))
 
 
+def test_subtotals_copy_no_tweet_author_or_entity(tables):
+    plan = cube.attention_cube(tables)._jdf.queryExecution().optimizedPlan().toString()
+    copied = [line for line in plan.splitlines() if "Expand [" in line]
+    assert copied and not any("thing#" in line for line in copied)
+
+
 def test_repeated_tweet_rows_change_no_burst(tables):
     repeated = tables.replace(vw_tweets=tables.tweets.unionByName(tables.tweets.where("id % 3 = 0")))
     assert_same_rows(spark_rows(bursts.spike_briefings(repeated)), spark_rows(bursts.spike_briefings(tables)))
