@@ -18,10 +18,10 @@ from pitchpulse.sources.tables import Tables
 CLASSES = ("positive", "negative", "neutral")
 
 
-def label_bucket_facts(tables: Tables, bucket: Column) -> DataFrame:
-    """One row per (bucket, label) over all facts with a tweet_date; ``eng`` sums snapshots."""
+def label_bucket_facts(tables: Tables, bucket: Column, entity_ids: DataFrame | None = None) -> DataFrame:
+    """One row per (bucket, label) over all facts with a tweet_date, or those of ``entity_ids``; ``eng`` sums snapshots."""
     tweets = tweet_rows(tables).where(F.col("tweet_date").isNotNull()).withColumn("bucket", bucket)
-    facts = join_facts(tweets, tables)
+    facts = join_facts(tweets, tables, entity_ids)
     eng = (
         F.coalesce(F.col("retweet_count"), F.lit(0))
         + F.coalesce(F.col("like_count"), F.lit(0))
@@ -53,8 +53,8 @@ def entity_daily_series(tables: Tables) -> DataFrame:
 
 
 def _league_labels(tables: Tables, bucket: Column) -> DataFrame:
-    per_label = label_bucket_facts(tables, bucket)
     members = segment_membership(tables.entities, tables.leagues).select("league", "entity_id")
+    per_label = label_bucket_facts(tables, bucket, members)  # facts of other entities are never held
     return per_label.join(members, "entity_id", "inner")
 
 

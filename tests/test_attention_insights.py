@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from pitchpulse import queries as q
-from pitchpulse.operators import bursts, cube
+from pitchpulse.operators import bursts, cube, series
 from pitchpulse.operators.hourly import spike_alerts, trailing_24h_by_hour
 from pitchpulse.operators.name_suggestions import near_names, roster_name_suggestions
 from tests.conftest import assert_same_rows, data_dir, duck_rows, spark_rows
@@ -31,6 +31,11 @@ def test_subtotals_copy_no_tweet_author_or_entity(tables):
     assert copied and not any("thing#" in line for line in copied)
 
 
+def test_league_series_join_only_links_of_league_entities(tables):
+    plan = series.league_daily_sentiment(tables)._jdf.queryExecution().optimizedPlan().toString()
+    assert "Join LeftSemi, (entity_id" in plan
+
+
 def test_repeated_tweet_rows_change_no_burst(tables):
     repeated = tables.replace(vw_tweets=tables.tweets.unionByName(tables.tweets.where("id % 3 = 0")))
     assert_same_rows(spark_rows(bursts.spike_briefings(repeated)), spark_rows(bursts.spike_briefings(tables)))
